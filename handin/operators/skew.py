@@ -28,17 +28,24 @@ def hot_keys(sizes: DataFrame, key: str, size_col: str, rows_per_bucket: int = R
     )
 
 
-def salt_rows(big: DataFrame, hot: DataFrame, key: str, order_col: str) -> DataFrame:
-    """Add the salt column to the rows of the large side."""
+def salt_rows(big: DataFrame, hot: DataFrame, key: str, spread) -> DataFrame:
+    """Add the salt column to the rows of the large side.
+
+    ``spread`` is a column name or an integral Column that varies within a key,
+    such as a record number or a hash of a record id.
+    """
+    spread = F.col(spread) if isinstance(spread, str) else spread
+    hot = hot.withColumnRenamed(hot.columns[0], key) if hot.columns[0] != key else hot
     return (
         big.join(F.broadcast(hot), key, "left")
-        .withColumn(SALT, F.coalesce(F.pmod(F.col(order_col), F.col("_n_salts")), F.lit(0)).cast("int"))
+        .withColumn(SALT, F.coalesce(F.pmod(spread, F.col("_n_salts")), F.lit(0)).cast("int"))
         .drop("_n_salts")
     )
 
 
 def salt_keys(small: DataFrame, hot: DataFrame, key: str) -> DataFrame:
     """Repeat each row of the one-row-per-key side once per salt of its key."""
+    hot = hot.withColumnRenamed(hot.columns[0], key) if hot.columns[0] != key else hot
     return (
         small.join(F.broadcast(hot), key, "left")
         .withColumn(SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_n_salts"), F.lit(1)) - 1)))

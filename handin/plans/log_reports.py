@@ -178,7 +178,7 @@ def approx_distinct_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     u = read_table(spark, data_dir, "uploads").select(
         "contest_id", cal.utc_month(F.col("submitted_at")).alias("month"), "team_id"
     )
-    triples = u.groupBy("contest_id", "month", "team_id").agg()
+    triples = u.distinct()
     return triples.groupBy("contest_id", "month").agg(F.count(F.lit(1)).alias("teams_estimate"))
 
 
