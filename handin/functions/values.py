@@ -57,45 +57,119 @@ def _sci(d: Column, digits: int) -> Column:
 def _to_plain(text: Column) -> Column:
     """Rewrite ``1.25E-5`` or ``1.25e-05`` as plain decimal text (``0.0000125``)."""
     sign = F.regexp_extract(text, _SCI_PATTERN, 1)
-    digits = F.regexp_replace(
-        F.concat(F.regexp_extract(text, _SCI_PATTERN, 2), F.regexp_extract(text, _SCI_PATTERN, 3)),
-        "0+\\z",
-        "",
-    )
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
+    digits = F.concat(F.regexp_extract(text, _SCI_PATTERN, 2), F.regexp_extract(text, _SCI_PATTERN, 3))
     point = F.regexp_extract(text, _SCI_PATTERN, 4).cast("int") + 1
-    n = F.length(digits)
-    body = (
-        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-        .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0")))
-        .otherwise(F.concat(digits.substr(F.lit(1), point), F.lit("."), digits.substr(point + 1, n)))
+    return F.when(text.rlike("[eE]"), F.concat(sign, _plain(digits, point))).otherwise(text)
+
+
+def _plain(digits: Column, point: Column) -> Column:
+    """Plain text of 0.<digits> x 10^point, trailing zeros dropped, ``.0`` when whole."""
+    stripped = F.regexp_replace(digits, "0+\\z", "")
+    d = F.when(stripped == "", F.lit("0")).otherwise(stripped)
+    n = F.length(d)
+    return (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), d))
+        .when(point >= n, F.concat(d, F.repeat(F.lit("0"), point - n), F.lit(".0")))
+        .otherwise(F.concat(d.substr(F.lit(1), point), F.lit("."), d.substr(point + 1, n)))
     )
-    return F.when(text.rlike("[eE]"), F.concat(sign, body)).otherwise(text)
+
+
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a one-element transform)."""
+    return F.get(F.transform(F.array(value), body), 0)
 
 
 def double_text(d: Column) -> Column:
     """Shortest plain decimal text that reads back as the same double.
 
-    The JVM's own rendering is shortest for almost every value; it is used when
-    it has at most 15 significant digits. Longer renderings, and subnormal
-    values, are checked against one digit fewer and, if that also reads back,
-    replaced by the shortest of all 1..17 digit roundings.
+    The JVM's own rendering has the shortest digits for almost every value. It
+    can carry one digit too many when it has 16 or more; then the two numbers of
+    one digit fewer around it (truncated, and truncated plus one in the last
+    place) are tried, and the one that reads back as the same double is used.
+    At most one can, since numbers of that length are spaced wider than a
+    double's rounding interval. When both read back, the shorter wins, then
+    the nearer, judged against the exact digits for integral values below 2^63
+    and against the JVM's correctly rounded digits otherwise (which can resolve
+    an exact tie of those digits the other way, for values above 2^63 about once
+    in 10^5). Subnormal values are searched over 1 to 17 digits. Short plain
+    renderings, the common case, take no regex at all; for the rest,
+    intermediate values are bound once each, so every regex runs once.
     """
-    java = d.cast("string")
-    mantissa = F.regexp_replace(F.regexp_extract(java, "^-?([0-9.]+)", 1), "\\.", "")
-    k = F.length(F.regexp_replace(F.regexp_replace(mantissa, "^0+", ""), "0+\\z", ""))
-    normal = (d == 0) | (F.abs(d) >= F.lit(_MIN_NORMAL))
-    one_less = F.when(k == 16, _sci(d, 15)).when(k == 17, _sci(d, 16)).otherwise(_sci(d, 17))
+
+    def from_java(java: Column) -> Column:
+        body = F.regexp_replace(java, "^-", "")
+        is_sci = body.contains("E")
+        mant = F.when(is_sci, F.substring_index(body, "E", 1)).otherwise(body)
+        exp10 = F.when(is_sci, F.substring_index(body, "E", -1).cast("int")).otherwise(F.lit(0))
+        raw = F.regexp_replace(mant, "\\.", "")
+        digits = F.regexp_replace(raw, "^0+", "")
+        point = F.length(F.substring_index(mant, ".", 1)) + exp10 - (F.length(raw) - F.length(digits))
+        # Doubles from 2^53 up are integers, and below 2^63 a cast to bigint
+        # gives their exact digits, the better reference for the nearer pick.
+        exact = F.abs(d).cast("bigint").cast("string")
+        integral = (F.abs(d) >= F.lit(2.0**53)) & (F.abs(d) < F.lit(2.0**63))
+        parts = F.struct(
+            F.when(java.startswith("-"), F.lit("-")).otherwise(F.lit("")).alias("sign"),
+            F.when(integral, exact).otherwise(digits).alias("orig"),
+            F.when(integral, F.length(exact)).otherwise(point).alias("orig_point"),
+            digits.alias("digits"),
+            point.alias("point"),
+        )
+        return render(parts)
+
+    def shorten(p: Column) -> Column:
+        """One digit fewer, when a number of one digit fewer reads back as ``d``."""
+        digits = F.regexp_replace(p["digits"], "0+\\z", "")
+        point = p["point"]
+        k = F.length(digits)
+        trunc = digits.substr(F.lit(1), k - 1)
+        up = (trunc.cast("bigint") + 1).cast("string")
+        e = point - (k - 1)
+        mag = F.abs(d)
+
+        def reads_back(int_digits: Column) -> Column:
+            return _roundtrips(F.concat(int_digits, F.lit("E"), e.cast("string")), mag)
+
+        def sig(int_digits: Column) -> Column:
+            return F.length(F.regexp_replace(int_digits, "0+\\z", ""))
+
+        trunc_ok, up_ok = reads_back(trunc), reads_back(up)
+        # When both read back, the shorter wins, then the nearer. The JVM's own
+        # digits are correctly rounded, so comparing them with the midpoint
+        # between the two candidates says which is nearer.
+        orig = p["orig"]
+        same_place = point == p["orig_point"]
+        below = orig.substr(F.lit(1), k - 1) < trunc
+        rest = F.regexp_replace(orig.substr(k, F.lit(64)), "0+\\z", "")
+        above_mid = same_place & ~below & (orig.substr(F.lit(1), k - 1) == trunc) & (rest > F.lit("5"))
+        prefer_up = (sig(up) < sig(trunc)) | ((sig(up) == sig(trunc)) & above_mid)
+        pick_up = up_ok & (~trunc_ok | prefer_up)
+        new_digits = F.when(pick_up, up).when(trunc_ok, trunc).otherwise(digits)
+        new_point = F.when(pick_up | trunc_ok, F.length(new_digits) + e).otherwise(point)
+        keep = [p["sign"].alias("sign"), p["orig"].alias("orig"), p["orig_point"].alias("orig_point")]
+        done = F.struct(*keep, digits.alias("digits"), point.alias("point"))
+        shorter = F.struct(*keep, new_digits.alias("digits"), new_point.alias("point"))
+        return F.when(k <= 15, done).otherwise(shorter)
+
+    def render(p: Column) -> Column:
+        for _ in range(3):
+            p = _let(p, shorten)
+        return _let(p, lambda q: F.concat(q["sign"], _plain(q["digits"], q["point"])))
+
     search = F.when(_roundtrips(_sci(d, 1), d), _sci(d, 1))
-    for digits in range(2, 18):
-        search = search.when(_roundtrips(_sci(d, digits), d), _sci(d, digits))
-    search = search.otherwise(java)
-    chosen = (
-        F.when(normal & (k <= 15), java)
-        .when(normal & ~_roundtrips(one_less, d), java)
-        .otherwise(search)
+    for n_digits in range(2, 18):
+        search = search.when(_roundtrips(_sci(d, n_digits), d), _sci(d, n_digits))
+    normal = F.abs(d) >= F.lit(_MIN_NORMAL)
+    java = d.cast("string")
+    # A plain rendering of at most 16 characters has at most 15 digits: it is
+    # already the shortest, and it is already plain.
+    short_plain = ~java.contains("E") & (F.length(java) <= 16)
+    return (
+        F.when(d == 0, java)
+        .when(short_plain, java)
+        .when(normal, _let(java, from_java))
+        .otherwise(_to_plain(search.otherwise(d.cast("string"))))
     )
-    return _to_plain(chosen)
 
 
 def int_text(v: Column) -> Column:
