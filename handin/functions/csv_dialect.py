@@ -62,10 +62,15 @@ def _unquote(field: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """The record's fields after unquoting; null when a quote is left open."""
+    """The record's fields after unquoting; null when a quote is left open.
+
+    Records without any quote, the common case, are split on commas directly;
+    only records with quotes go through the field pattern and unquoting.
+    """
     raw = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), F.lit(0))
     return (
         F.when(text == "", F.array().cast("array<string>"))
+        .when(~text.contains('"'), F.split(text, ",", -1))
         .when(~record_ok(text), F.lit(None).cast("array<string>"))
         .otherwise(F.transform(raw, _unquote))
     )

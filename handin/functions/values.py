@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 INT_PATTERN = "^[+-]?[0-9]+\\z"
 DOUBLE_PATTERN = "^[+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?\\z"
-_SCI_PATTERN = "^(-?)([0-9])(?:\\.([0-9]*))?[eE]([+-]?[0-9]+)\\z"
 _MAX_DOUBLE = 1.7976931348623157e308
 _MIN_NORMAL = 2.2250738585072014e-308
 
@@ -50,18 +49,6 @@ def _roundtrips(text: Column, d: Column) -> Column:
     return text.try_cast("double") == d
 
 
-def _sci(d: Column, digits: int) -> Column:
-    return F.format_string(f"%.{digits - 1}e", d)
-
-
-def _to_plain(text: Column) -> Column:
-    """Rewrite ``1.25E-5`` or ``1.25e-05`` as plain decimal text (``0.0000125``)."""
-    sign = F.regexp_extract(text, _SCI_PATTERN, 1)
-    digits = F.concat(F.regexp_extract(text, _SCI_PATTERN, 2), F.regexp_extract(text, _SCI_PATTERN, 3))
-    point = F.regexp_extract(text, _SCI_PATTERN, 4).cast("int") + 1
-    return F.when(text.rlike("[eE]"), F.concat(sign, _plain(digits, point))).otherwise(text)
-
-
 def _plain(digits: Column, point: Column) -> Column:
     """Plain text of 0.<digits> x 10^point, trailing zeros dropped, ``.0`` when whole."""
     stripped = F.regexp_replace(digits, "0+\\z", "")
@@ -82,19 +69,26 @@ def _let(value: Column, body) -> Column:
 def double_text(d: Column) -> Column:
     """Shortest plain decimal text that reads back as the same double.
 
-    The JVM's own rendering has the shortest digits for almost every value. It
-    can carry one digit too many when it has 16 or more; then the two numbers of
-    one digit fewer around it (truncated, and truncated plus one in the last
-    place) are tried, and the one that reads back as the same double is used.
-    At most one can, since numbers of that length are spaced wider than a
-    double's rounding interval. When both read back, the shorter wins, then
-    the nearer, judged against the exact digits for integral values below 2^63
-    and against the JVM's correctly rounded digits otherwise (which can resolve
-    an exact tie of those digits the other way, for values above 2^63 about once
-    in 10^5). Subnormal values are searched over 1 to 17 digits. Short plain
-    renderings, the common case, take no regex at all; for the rest,
-    intermediate values are bound once each, so every regex runs once.
+    The JVM's own rendering has the shortest digits for almost every value, and
+    when it is plain with at most 15 digits it is used as it is (the common
+    case, inside generated code). Otherwise its digits can carry one digit too
+    many: the two numbers of one digit fewer around them (truncated, and
+    truncated plus one in the last place) are tried, up to three times, and one
+    that reads back as the same double is kept. When both read back, the
+    shorter wins, then the nearer, judged against the exact digits for integral
+    values below 2^63 and against the JVM's correctly rounded digits otherwise
+    (which can resolve an exact tie of those digits the other way, for values
+    above 2^63 about once in 10^5). This slower path is evaluated with each
+    intermediate value bound once.
     """
+    java = d.cast("string")
+    short_plain = ~java.contains("E") & (F.length(java) <= 16)
+    return F.when(short_plain | (d == 0), java).otherwise(_let(d, _long_double_text))
+
+
+def _long_double_text(x: Column) -> Column:
+    mag = F.abs(x)
+    normal = mag >= F.lit(_MIN_NORMAL)
 
     def from_java(java: Column) -> Column:
         body = F.regexp_replace(java, "^-", "")
@@ -106,8 +100,8 @@ def double_text(d: Column) -> Column:
         point = F.length(F.substring_index(mant, ".", 1)) + exp10 - (F.length(raw) - F.length(digits))
         # Doubles from 2^53 up are integers, and below 2^63 a cast to bigint
         # gives their exact digits, the better reference for the nearer pick.
-        exact = F.abs(d).cast("bigint").cast("string")
-        integral = (F.abs(d) >= F.lit(2.0**53)) & (F.abs(d) < F.lit(2.0**63))
+        exact = mag.cast("bigint").cast("string")
+        integral = (mag >= F.lit(2.0**53)) & (mag < F.lit(2.0**63))
         parts = F.struct(
             F.when(java.startswith("-"), F.lit("-")).otherwise(F.lit("")).alias("sign"),
             F.when(integral, exact).otherwise(digits).alias("orig"),
@@ -115,17 +109,18 @@ def double_text(d: Column) -> Column:
             digits.alias("digits"),
             point.alias("point"),
         )
-        return render(parts)
+        for _ in range(3):
+            parts = _let(parts, shorten)
+        return _let(parts, lambda q: F.concat(q["sign"], _plain(q["digits"], q["point"])))
 
     def shorten(p: Column) -> Column:
-        """One digit fewer, when a number of one digit fewer reads back as ``d``."""
+        """One digit fewer, when a number of one digit fewer reads back as the double."""
         digits = F.regexp_replace(p["digits"], "0+\\z", "")
         point = p["point"]
         k = F.length(digits)
         trunc = digits.substr(F.lit(1), k - 1)
         up = (trunc.cast("bigint") + 1).cast("string")
         e = point - (k - 1)
-        mag = F.abs(d)
 
         def reads_back(int_digits: Column) -> Column:
             return _roundtrips(F.concat(int_digits, F.lit("E"), e.cast("string")), mag)
@@ -134,14 +129,13 @@ def double_text(d: Column) -> Column:
             return F.length(F.regexp_replace(int_digits, "0+\\z", ""))
 
         trunc_ok, up_ok = reads_back(trunc), reads_back(up)
-        # When both read back, the shorter wins, then the nearer. The JVM's own
-        # digits are correctly rounded, so comparing them with the midpoint
-        # between the two candidates says which is nearer.
+        # When both read back, the shorter wins, then the nearer: compare the
+        # reference digits with the midpoint between the two candidates.
         orig = p["orig"]
         same_place = point == p["orig_point"]
-        below = orig.substr(F.lit(1), k - 1) < trunc
+        head = orig.substr(F.lit(1), k - 1)
         rest = F.regexp_replace(orig.substr(k, F.lit(64)), "0+\\z", "")
-        above_mid = same_place & ~below & (orig.substr(F.lit(1), k - 1) == trunc) & (rest > F.lit("5"))
+        above_mid = same_place & (head == trunc) & (rest > F.lit("5"))
         prefer_up = (sig(up) < sig(trunc)) | ((sig(up) == sig(trunc)) & above_mid)
         pick_up = up_ok & (~trunc_ok | prefer_up)
         new_digits = F.when(pick_up, up).when(trunc_ok, trunc).otherwise(digits)
@@ -149,27 +143,9 @@ def double_text(d: Column) -> Column:
         keep = [p["sign"].alias("sign"), p["orig"].alias("orig"), p["orig_point"].alias("orig_point")]
         done = F.struct(*keep, digits.alias("digits"), point.alias("point"))
         shorter = F.struct(*keep, new_digits.alias("digits"), new_point.alias("point"))
-        return F.when(k <= 15, done).otherwise(shorter)
-
-    def render(p: Column) -> Column:
-        for _ in range(3):
-            p = _let(p, shorten)
-        return _let(p, lambda q: F.concat(q["sign"], _plain(q["digits"], q["point"])))
+        return F.when((k <= 15) & normal, done).otherwise(shorter)
 
-    search = F.when(_roundtrips(_sci(d, 1), d), _sci(d, 1))
-    for n_digits in range(2, 18):
-        search = search.when(_roundtrips(_sci(d, n_digits), d), _sci(d, n_digits))
-    normal = F.abs(d) >= F.lit(_MIN_NORMAL)
-    java = d.cast("string")
-    # A plain rendering of at most 16 characters has at most 15 digits: it is
-    # already the shortest, and it is already plain.
-    short_plain = ~java.contains("E") & (F.length(java) <= 16)
-    return (
-        F.when(d == 0, java)
-        .when(short_plain, java)
-        .when(normal, _let(java, from_java))
-        .otherwise(_to_plain(search.otherwise(d.cast("string"))))
-    )
+    return _let(x.cast("string"), from_java)
 
 
 def int_text(v: Column) -> Column:
@@ -192,13 +168,21 @@ def length_prefixed(v: Column) -> Column:
     return F.when(v.isNull(), F.lit("N")).otherwise(F.concat(F.length(v).cast("string"), F.lit(":"), v))
 
 
-def row_hash(values: Column) -> Column:
+def row_hash(values: Column, width: int | None = None) -> Column:
     """Hash of one row's canonical values (array<string>) as decimal(38,0).
 
     The fields are length-prefixed and concatenated, so ``("ab", "c")`` and
     ``("a", "bc")`` differ; the hash is the first 15 hex digits of the MD5.
+    With ``width`` (an upper bound of the array size) the fields are taken by
+    position, which keeps the expression inside generated code.
     """
-    joined = F.array_join(F.transform(values, length_prefixed), "")
+    if width is None:
+        joined = F.array_join(F.transform(values, length_prefixed), "")
+    else:
+        n = F.size(values)
+        joined = F.concat(
+            *[F.when(F.lit(i) < n, length_prefixed(F.get(values, i))).otherwise(F.lit("")) for i in range(width)]
+        )
     return F.conv(F.substring(F.md5(joined), 1, 15), 16, 10).cast("decimal(38,0)")
 
 

@@ -116,6 +116,11 @@ class Intake:
             )
         )
 
+    @cached_property
+    def width(self) -> int:
+        """The widest contest header (contests are a small reference table)."""
+        return self.contests.agg(F.max(F.size("header"))).first()[0] or 1
+
     @cached_property
     def hot(self) -> DataFrame:
         return skew.hot_keys(self.files, "upload_id", "n_stored", self.rows_per_bucket)
@@ -158,13 +163,13 @@ class Intake:
         parsed = base.withColumn("fields", fields).withColumn(
             "is_data", ~F.col("is_header") & (F.col("clean") != "")
         )
-        reason, column = rec.problem(F.col("fields"), F.col("header"), F.col("column_types"))
+        reason, column = rec.problem(F.col("fields"), F.col("header"), F.col("column_types"), self.width)
         checked = parsed.withColumn("reason", F.when(F.col("is_data"), reason)).withColumn(
             "column", F.when(F.col("is_data"), column)
         )
         good = F.col("is_data") & F.col("reason").isNull()
-        values = F.when(good, rec.canonical_values(F.col("fields"), F.col("column_types")))
-        return checked.withColumn("values", values).withColumn("row_hash", F.when(good, val.row_hash(F.col("values"))))
+        values = F.when(good, rec.canonical_values(F.col("fields"), F.col("column_types"), self.width))
+        return checked.withColumn("values", values).withColumn("row_hash", F.when(good, val.row_hash(F.col("values"), self.width)))
 
     @cached_property
     def checks(self) -> DataFrame:

@@ -35,26 +35,28 @@ def clean_text(text: Column, is_first: Column) -> Column:
     return F.when(is_first, csv.drop_bom(line)).otherwise(line)
 
 
-def _first_failing(fields: Column, types: Column, type_name: str, check) -> Column:
-    n = F.size(types)
-    positions = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    failing = F.filter(
-        positions,
-        lambda i: (F.get(types, i) == type_name) & (F.get(fields, i) != "") & ~check(F.get(fields, i)),
-    )
-    return F.get(failing, 0)
+def _first_failing_column(fields: Column, header: Column, types: Column, width: int, type_name: str, check):
+    """Name of the first column of ``type_name`` whose non-empty value fails ``check``."""
+    names = []
+    for i in range(width):
+        v = F.get(fields, i)
+        fails = (F.get(types, i) == type_name) & (v != "") & ~check(v)
+        names.append(F.when(fails, F.get(header, i)))
+    return F.coalesce(*names) if names else F.lit(None).cast("string")
 
 
-def problem(fields: Column, header: Column, types: Column) -> tuple[Column, Column]:
+def problem(fields: Column, header: Column, types: Column, width: int) -> tuple[Column, Column]:
     """(reason, column) for a data record, both null when it is valid.
 
     Reasons, first that applies: ``field_count`` (field count differs from the
     header's, or a quote is left open), ``empty_id`` (first field empty or only
     spaces), ``bad_int``, ``bad_double``. The column is the first header column
-    that fails for that reason; null for ``field_count``.
+    that fails for that reason; null for ``field_count``. ``width`` is the
+    widest contest header: one plain expression per position keeps the checks
+    inside generated code.
     """
-    bad_int = _first_failing(fields, types, "int", val.is_int_text)
-    bad_double = _first_failing(fields, types, "double", val.is_double_text)
+    bad_int = _first_failing_column(fields, header, types, width, "int", val.is_int_text)
+    bad_double = _first_failing_column(fields, header, types, width, "double", val.is_double_text)
     reason = (
         F.when(fields.isNull() | (F.size(fields) != F.size(header)), F.lit("field_count"))
         .when(F.trim(F.get(fields, 0)) == "", F.lit("empty_id"))
@@ -63,12 +65,13 @@ def problem(fields: Column, header: Column, types: Column) -> tuple[Column, Colu
     )
     column = (
         F.when(reason == "empty_id", F.get(header, 0))
-        .when(reason == "bad_int", F.get(header, bad_int))
-        .when(reason == "bad_double", F.get(header, bad_double))
+        .when(reason == "bad_int", bad_int)
+        .when(reason == "bad_double", bad_double)
     )
     return reason, column
 
 
-def canonical_values(fields: Column, types: Column) -> Column:
+def canonical_values(fields: Column, types: Column, width: int) -> Column:
     """Each field's value after parsing with its column type, as text."""
-    return F.zip_with(fields, types, val.canonical_value)
+    cells = [val.canonical_value(F.get(fields, i), F.get(types, i)) for i in range(width)]
+    return F.slice(F.array(*cells), 1, F.size(fields))
