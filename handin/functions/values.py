@@ -119,7 +119,7 @@ def _long_double_text(x: Column) -> Column:
         point = p["point"]
         k = F.length(digits)
         trunc = digits.substr(F.lit(1), k - 1)
-        up = (trunc.cast("bigint") + 1).cast("string")
+        up = (trunc.try_cast("bigint") + 1).cast("string")
         e = point - (k - 1)
 
         def reads_back(int_digits: Column) -> Column:
