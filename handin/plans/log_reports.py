@@ -225,3 +225,111 @@ def team_name_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_teams"), F.array_sort(F.collect_list("team_id")).alias("team_ids"))
         .filter(F.col("n_teams") >= 2)
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# exactly defined reports above return; the tests compare each report with it.
+
+DISTINCT_UPLOADS = "WITH u AS (SELECT DISTINCT * FROM uploads)"
+
+DEDUPE_LOG_SQL = """
+SELECT upload_id, any_value(contest_id) AS contest_id, any_value(team_id) AS team_id,
+       any_value(submission_id) AS submission_id, any_value(memo) AS memo,
+       any_value(file_name) AS file_name, any_value(submitted_at) AS submitted_at,
+       any_value(logged_at) AS logged_at, count(*) AS n_logged
+FROM uploads GROUP BY upload_id
+"""
+
+LATEST_SUBMISSION_SQL = f"""
+{DISTINCT_UPLOADS},
+named AS (SELECT * FROM u WHERE coalesce(submission_id, '') <> ''),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY contest_id, team_id, submission_id
+                               ORDER BY submitted_at DESC, upload_id DESC) AS rn,
+         count(*) OVER (PARTITION BY contest_id, team_id, submission_id) AS n_uploads
+  FROM named)
+SELECT contest_id, team_id, submission_id, upload_id, submitted_at, n_uploads FROM ranked WHERE rn = 1
+"""
+
+RETRY_CHAINS_SQL = f"""
+{DISTINCT_UPLOADS}
+SELECT upload_id, contest_id, team_id, submission_id,
+       CAST(row_number() OVER w AS INTEGER) AS attempt,
+       lag(upload_id) OVER w AS replaces,
+       CAST(floor((epoch_us(submitted_at) - epoch_us(lag(submitted_at) OVER w)) / 1e6) AS BIGINT) AS gap_seconds,
+       lead(upload_id) OVER w IS NULL AS is_last
+FROM u WHERE coalesce(submission_id, '') <> ''
+WINDOW w AS (PARTITION BY contest_id, team_id, submission_id ORDER BY submitted_at, upload_id)
+"""
+
+LATE_UPLOADS_SQL = f"""
+{DISTINCT_UPLOADS}
+SELECT u.upload_id, u.contest_id, u.team_id, u.submitted_at,
+       CASE WHEN u.submitted_at < c.opens_at THEN 'early' ELSE 'late' END AS side,
+       CAST(floor(CASE WHEN u.submitted_at < c.opens_at
+                       THEN epoch_us(c.opens_at) - epoch_us(u.submitted_at)
+                       ELSE epoch_us(u.submitted_at) - epoch_us(c.closes_at) END / 1e6) AS BIGINT) AS seconds_outside
+FROM u JOIN contests c ON u.contest_id = c.contest_id
+WHERE u.submitted_at < c.opens_at OR u.submitted_at >= c.closes_at
+"""
+
+LATE_LOGGED_SQL = f"""
+{DISTINCT_UPLOADS}
+SELECT upload_id, contest_id, submitted_at, logged_at,
+       CAST(floor((epoch_us(logged_at) - epoch_us(submitted_at)) / 1e6) AS BIGINT) AS delay_seconds
+FROM u WHERE epoch_us(logged_at) - epoch_us(submitted_at) >= {LATE_LOG_THRESHOLD_SECONDS * 1_000_000}
+"""
+
+TEAM_DAILY_UPLOADS_SQL = f"""
+{DISTINCT_UPLOADS},
+daily AS (
+  SELECT team_id, CAST(timezone('UTC', submitted_at) AS DATE) AS day, any_value(contest_id) AS contest_id,
+         count(*) AS n_uploads, count(DISTINCT submission_id) AS n_submission_ids
+  FROM u GROUP BY team_id, day)
+SELECT team_id, day, contest_id, n_uploads, n_submission_ids,
+       CAST(sum(n_uploads) OVER (PARTITION BY team_id ORDER BY day) AS BIGINT) AS running_uploads
+FROM daily
+"""
+
+CONTEST_DAILY_ACTIVITY_SQL = f"""
+{DISTINCT_UPLOADS}
+SELECT u.contest_id, CAST(timezone('UTC', u.submitted_at) AS DATE) AS day, count(*) AS n_uploads,
+       count(DISTINCT u.team_id) AS n_teams, count(*) FILTER (WHERE u.submitted_at >= c.closes_at) AS n_late
+FROM u LEFT JOIN contests c ON u.contest_id = c.contest_id
+GROUP BY u.contest_id, day
+"""
+
+TOP_TEAMS_SQL = f"""
+{DISTINCT_UPLOADS},
+per_team AS (
+  SELECT contest_id, team_id, count(*) AS n_uploads, max(submitted_at) AS last_submitted_at
+  FROM u GROUP BY contest_id, team_id),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY contest_id ORDER BY n_uploads DESC, team_id) AS INTEGER) AS rank
+  FROM per_team)
+SELECT contest_id, rank, team_id, n_uploads, last_submitted_at FROM ranked WHERE rank <= {TOP_TEAMS}
+"""
+
+DEADLINE_RUSH_SQL = f"""
+{DISTINCT_UPLOADS},
+marked AS (
+  SELECT u.contest_id, u.team_id,
+         u.submitted_at >= c.closes_at - INTERVAL {FINAL_WINDOW_HOURS} HOURS AND u.submitted_at < c.closes_at AS final
+  FROM u LEFT JOIN contests c ON u.contest_id = c.contest_id)
+SELECT contest_id, count(*) AS n_uploads, count(*) FILTER (WHERE final) AS n_final,
+       count(*) FILTER (WHERE final) / count(*) AS final_share,
+       count(DISTINCT team_id) FILTER (WHERE final) AS n_final_teams
+FROM marked GROUP BY contest_id
+"""
+
+REFERENCE_SQL = {
+    "dedupe_log": DEDUPE_LOG_SQL,
+    "latest_submission": LATEST_SUBMISSION_SQL,
+    "retry_chains": RETRY_CHAINS_SQL,
+    "late_uploads": LATE_UPLOADS_SQL,
+    "late_logged": LATE_LOGGED_SQL,
+    "team_daily_uploads": TEAM_DAILY_UPLOADS_SQL,
+    "contest_daily_activity": CONTEST_DAILY_ACTIVITY_SQL,
+    "top_teams": TOP_TEAMS_SQL,
+    "deadline_rush": DEADLINE_RUSH_SQL,
+}
