@@ -3,20 +3,24 @@
 ``Intake`` holds lazily built DataFrames over one data folder:
 
 * ``uploads``    - the log with repeated rows removed (one row per upload_id);
-* ``files``      - per upload with records: stored rows, first record number and text;
-* ``headers``    - per upload with records: contest header, types and header check;
+* ``files``      - per upload with records: stored rows and first record number;
+* ``meta``       - per upload with records: contest, header, types, first record number;
 * ``records``    - one row per distinct record with its parse and validation;
+* ``headers``    - per upload with records: its first record and the header check;
 * ``checks``     - per upload: data records, bad records and the row-hash sum;
 * ``tags``       - per upload: contest, submission, team name and memo tags;
 * ``validation`` - per upload: accepted or the first reason it is not;
 * ``receipts``   - per accepted upload: tags, row count and checksum.
 
 The record pipeline reads ``upload_records`` twice: once for per-upload sizes
-and first records (only map-side partial aggregates are shuffled), and once
-for the records themselves, which are shuffled exactly once, on
-(upload_id, salt). Deduplication and the join with per-upload data both use
-that one partitioning, and uploads with many records are spread over several
-salts (see ``handin.operators.skew``).
+and first record numbers (hash aggregates; only map-side partial aggregates are
+shuffled), and once for the records themselves, which are shuffled exactly
+once, on (upload_id, salt). Deduplication and the join with per-upload data
+both use that one partitioning: the per-upload side is shuffled to it and is
+the hash-join build side, so the records are neither broadcast nor shuffled
+again. Uploads with many records are spread over several salts (see
+``handin.operators.skew``). Every aggregation has fixed-width buffers, so Spark
+plans hash aggregates, never a sort of the record table.
 """
 
 from __future__ import annotations
@@ -35,11 +39,10 @@ TAG_COLUMNS = ["contest_id", "submission_id", "team_name", "memo"]
 
 
 def file_stats(records: DataFrame) -> DataFrame:
-    """Per upload: stored rows (copies included), first record number and its text."""
+    """Per upload: stored rows (copies included) and the first record number."""
     return records.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("n_stored"),
         F.min("record_no").alias("first_no"),
-        F.min_by("text", "record_no").alias("first_text"),
     )
 
 
@@ -79,7 +82,8 @@ class Intake:
         on (upload_id, salt), the partitioning ``records`` already has, so the
         records are not shuffled again.
         """
-        return self.records.join(skew.salt_keys(per_upload, self.hot, "upload_id"), ["upload_id", skew.SALT])
+        per_salt = skew.salt_keys(per_upload, self.hot, "upload_id").hint("shuffle_hash")
+        return self.records.join(per_salt, ["upload_id", skew.SALT])
 
     @cached_property
     def uploads(self) -> DataFrame:
@@ -94,26 +98,30 @@ class Intake:
         return file_stats(self.tables.upload_records)
 
     @cached_property
-    def headers(self) -> DataFrame:
-        """Per upload with records: its contest's header and types, and the header check."""
+    def meta(self) -> DataFrame:
+        """Per upload with records: its contest, header, column types and first record number."""
         contests = self.contests.select("contest_id", "header", "column_types")
-        up = self.uploads.select("upload_id", "contest_id")
-        fields = rec.header_fields(F.col("first_text"))
+        up = dedupe.uploads_once(self.tables.uploads, ["contest_id"]).select("upload_id", "contest_id")
         return (
             self.files.join(up, "upload_id")
             .join(contests, "contest_id", "left")
-            .select(
-                "upload_id",
-                "contest_id",
-                "header",
-                "column_types",
-                "n_stored",
-                "first_no",
-                "first_text",
-                csv.has_bom(csv.drop_trailing_cr(F.col("first_text"))).alias("bom"),
-                fields.alias("first_fields"),
-                rec.header_matches(fields, F.col("header")).alias("header_match"),
-            )
+            .select("upload_id", "contest_id", "header", "column_types", "n_stored", "first_no")
+        )
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        """Per upload with records: its first record, that record's fields and the header check."""
+        first = self.records.filter(F.col("is_first"))
+        return first.select(
+            "upload_id",
+            "contest_id",
+            "header",
+            "column_types",
+            F.col("record_no").alias("first_no"),
+            F.col("text").alias("first_text"),
+            csv.has_bom(csv.drop_trailing_cr(F.col("text"))).alias("bom"),
+            rec.header_fields(F.col("text")).alias("first_fields"),
+            F.col("is_header").alias("header_match"),
         )
 
     @cached_property
@@ -131,20 +139,21 @@ class Intake:
         salted = skew.salt_rows(self.tables.upload_records, self.hot, "upload_id", "record_no")
         return (
             salted.repartition("upload_id", skew.SALT)
-            .groupBy("upload_id", skew.SALT, "record_no")
-            .agg(F.any_value("text").alias("text"), F.count(F.lit(1)).alias("n_copies"))
+            .groupBy("upload_id", skew.SALT, "record_no", "text")
+            .agg(F.count(F.lit(1)).alias("n_copies"))
         )
 
     @cached_property
     def records(self) -> DataFrame:
         """One row per distinct record, with its upload's contest data, parse and checks."""
         meta = skew.salt_keys(
-            self.headers.select("upload_id", "contest_id", "header", "column_types", "first_no", "header_match"),
+            self.meta.select("upload_id", "contest_id", "header", "column_types", "first_no"),
             self.hot,
             "upload_id",
-        )
+        ).hint("shuffle_hash")
         joined = self.distinct_records.join(meta, ["upload_id", skew.SALT])
         is_first = F.col("record_no") == F.col("first_no")
+        header_match = rec.header_matches(rec.header_fields(F.col("text")), F.col("header"))
         clean = rec.clean_text(F.col("text"), is_first)
         base = joined.select(
             "upload_id",
@@ -157,7 +166,7 @@ class Intake:
             "column_types",
             is_first.alias("is_first"),
             clean.alias("clean"),
-            (is_first & F.col("header_match")).alias("is_header"),
+            (is_first & header_match).alias("is_header"),
         )
         fields = csv.split_fields(F.col("clean"))
         parsed = base.withColumn("fields", fields).withColumn(
@@ -173,8 +182,9 @@ class Intake:
 
     @cached_property
     def checks(self) -> DataFrame:
-        """Per upload with records: data records, bad records and the row-hash sum."""
+        """Per upload with records: the header check, data records, bad records and the row-hash sum."""
         return self.records.groupBy("upload_id").agg(
+            F.bool_or("is_header").alias("header_match"),
             F.count_if(F.col("is_data")).alias("n_data"),
             F.count_if(F.col("is_data") & F.col("reason").isNotNull()).alias("n_bad"),
             F.sum("row_hash").alias("hash_sum"),
@@ -206,8 +216,7 @@ class Intake:
     @cached_property
     def validation(self) -> DataFrame:
         """Per distinct upload: accepted, or the first reason it cannot be published."""
-        h = self.headers.select("upload_id", "header_match")
-        t = self.tags.join(h, "upload_id", "left").join(self.checks, "upload_id", "left")
+        t = self.tags.join(self.checks, "upload_id", "left")
         reason = (
             F.when(~F.col("ok"), F.lit("missing_tags"))
             .when(F.col("header_match").isNull(), F.lit("no_records"))

@@ -21,13 +21,17 @@ FINAL_WINDOW_HOURS = 24
 TOP_TEAMS = 10
 
 
-def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedupe.uploads_once(read_table(spark, data_dir, "uploads"))
+def _uploads(spark: SparkSession, data_dir: str, columns=dedupe.UPLOAD_COLUMNS) -> DataFrame:
+    """The log with repeated rows removed, reading only ``columns`` (and upload_id)."""
+    return dedupe.uploads_once(read_table(spark, data_dir, "uploads"), columns)
 
 
-def _with_contest(spark: SparkSession, data_dir: str) -> DataFrame:
+def _with_contest(spark: SparkSession, data_dir: str, columns) -> DataFrame:
     contests = read_table(spark, data_dir, "contests").select("contest_id", "opens_at", "closes_at")
-    return _uploads(spark, data_dir).join(contests, "contest_id", "left")
+    return _uploads(spark, data_dir, columns).join(contests, "contest_id", "left")
+
+
+_NAMED = ["contest_id", "team_id", "submission_id", "submitted_at"]
 
 
 def dedupe_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +41,7 @@ def dedupe_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team submission name, the upload that counts now: the latest one sent."""
-    named = _uploads(spark, data_dir).filter(~missing("submission_id"))
+    named = _uploads(spark, data_dir, _NAMED).filter(~missing("submission_id"))
     latest = F.max(F.struct("submitted_at", "upload_id"))
     return (
         named.groupBy("contest_id", "team_id", "submission_id")
@@ -55,7 +59,7 @@ def latest_submission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's attempt number within its team submission, and the upload it replaced."""
-    named = _uploads(spark, data_dir).filter(~missing("submission_id"))
+    named = _uploads(spark, data_dir, _NAMED).filter(~missing("submission_id"))
     w = Window.partitionBy("contest_id", "team_id", "submission_id").orderBy("submitted_at", "upload_id")
     prev_at = F.lag("submitted_at").over(w)
     return named.select(
@@ -72,7 +76,7 @@ def retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploads sent before their contest opened or at or after it closed."""
-    u = _with_contest(spark, data_dir)
+    u = _with_contest(spark, data_dir, ["contest_id", "team_id", "submitted_at"])
     early = F.col("submitted_at") < F.col("opens_at")
     late = F.col("submitted_at") >= F.col("closes_at")
     return u.filter(early | late).select(
@@ -89,7 +93,7 @@ def late_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_logged(spark: SparkSession, data_dir: str, threshold_seconds: int = LATE_LOG_THRESHOLD_SECONDS) -> DataFrame:
     """Log rows written at least ``threshold_seconds`` after their upload was sent."""
-    u = _uploads(spark, data_dir)
+    u = _uploads(spark, data_dir, ["contest_id", "submitted_at", "logged_at"])
     delay = cal.micros_between(F.col("logged_at"), F.col("submitted_at"))
     return u.filter(delay >= F.lit(threshold_seconds * 1_000_000)).select(
         "upload_id",
@@ -102,7 +106,7 @@ def late_logged(spark: SparkSession, data_dir: str, threshold_seconds: int = LAT
 
 def team_daily_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team and UTC day: uploads, distinct submission names, and a running total."""
-    u = _uploads(spark, data_dir).withColumn("day", cal.utc_day(F.col("submitted_at")))
+    u = _uploads(spark, data_dir, _NAMED).withColumn("day", cal.utc_day(F.col("submitted_at")))
     daily = u.groupBy("team_id", "day").agg(
         F.any_value("contest_id").alias("contest_id"),
         F.count(F.lit(1)).alias("n_uploads"),
@@ -121,7 +125,7 @@ def team_daily_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contest_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per contest and UTC day: uploads, active teams and uploads sent after closing."""
-    u = _with_contest(spark, data_dir).withColumn("day", cal.utc_day(F.col("submitted_at")))
+    u = _with_contest(spark, data_dir, ["contest_id", "team_id", "submitted_at"]).withColumn("day", cal.utc_day(F.col("submitted_at")))
     return u.groupBy("contest_id", "day").agg(
         F.count(F.lit(1)).alias("n_uploads"),
         F.count_distinct("team_id").alias("n_teams"),
@@ -135,7 +139,7 @@ def top_teams(spark: SparkSession, data_dir: str, k: int = TOP_TEAMS) -> DataFra
     The rank filter lets Spark keep only the top ``k`` rows per contest in each
     task before the shuffle (a window group limit).
     """
-    per_team = _uploads(spark, data_dir).groupBy("contest_id", "team_id").agg(
+    per_team = _uploads(spark, data_dir, ["contest_id", "team_id", "submitted_at"]).groupBy("contest_id", "team_id").agg(
         F.count(F.lit(1)).alias("n_uploads"), F.max("submitted_at").alias("last_submitted_at")
     )
     w = Window.partitionBy("contest_id").orderBy(F.col("n_uploads").desc(), F.col("team_id").asc())
@@ -148,7 +152,7 @@ def top_teams(spark: SparkSession, data_dir: str, k: int = TOP_TEAMS) -> DataFra
 
 def deadline_rush(spark: SparkSession, data_dir: str, hours: int = FINAL_WINDOW_HOURS) -> DataFrame:
     """Share of each contest's uploads, and its teams, in the final ``hours`` before closing."""
-    u = _with_contest(spark, data_dir)
+    u = _with_contest(spark, data_dir, ["contest_id", "team_id", "submitted_at"])
     start = F.col("closes_at") - F.expr(f"INTERVAL {int(hours)} HOURS")
     final = (F.col("submitted_at") >= start) & (F.col("submitted_at") < F.col("closes_at"))
     return (
@@ -189,7 +193,7 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     shuffle carries one small sketch per contest and task; with the default
     accuracy the rank error is at most n/10000.
     """
-    u = _uploads(spark, data_dir).withColumn("delay", cal.seconds(F.col("logged_at"), F.col("submitted_at")))
+    u = _uploads(spark, data_dir, ["contest_id", "submitted_at", "logged_at"]).withColumn("delay", cal.seconds(F.col("logged_at"), F.col("submitted_at")))
     q = F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy)
     return (
         u.groupBy("contest_id")
