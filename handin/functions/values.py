@@ -15,13 +15,15 @@ decimal that reads back as the same double, with ``.0`` when whole.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 INT_PATTERN = "^[+-]?[0-9]+\\z"
 DOUBLE_PATTERN = "^[+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?\\z"
 _MAX_DOUBLE = 1.7976931348623157e308
-_MIN_NORMAL = 2.2250738585072014e-308
 
 
 def is_int_text(v: Column) -> Column:
@@ -45,107 +47,28 @@ def value_ok(v: Column, type_name: Column) -> Column:
     )
 
 
-def _roundtrips(text: Column, d: Column) -> Column:
-    return text.try_cast("double") == d
-
-
-def _plain(digits: Column, point: Column) -> Column:
-    """Plain text of 0.<digits> x 10^point, trailing zeros dropped, ``.0`` when whole."""
-    stripped = F.regexp_replace(digits, "0+\\z", "")
-    d = F.when(stripped == "", F.lit("0")).otherwise(stripped)
-    n = F.length(d)
-    return (
-        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), d))
-        .when(point >= n, F.concat(d, F.repeat(F.lit("0"), point - n), F.lit(".0")))
-        .otherwise(F.concat(d.substr(F.lit(1), point), F.lit("."), d.substr(point + 1, n)))
-    )
-
-
-def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` (a one-element transform)."""
-    return F.get(F.transform(F.array(value), body), 0)
+@F.pandas_udf(T.StringType())
+def _shortest_plain(d: pd.Series) -> pd.Series:
+    """Shortest round-trip digits of each double, positional, ``.0`` when whole (nulls kept)."""
+    out = pd.Series(None, index=d.index, dtype=object)
+    present = d.notna()
+    out[present] = [np.format_float_positional(x, unique=True, trim="0") for x in d[present]]
+    return out
 
 
 def double_text(d: Column) -> Column:
     """Shortest plain decimal text that reads back as the same double.
 
-    The JVM's own rendering has the shortest digits for almost every value, and
-    when it is plain with at most 15 digits it is used as it is (the common
-    case, inside generated code). Otherwise its digits can carry one digit too
-    many: the two numbers of one digit fewer around them (truncated, and
-    truncated plus one in the last place) are tried, up to three times, and one
-    that reads back as the same double is kept. When both read back, the
-    shorter wins, then the nearer, judged against the exact digits for integral
-    values below 2^63 and against the JVM's correctly rounded digits otherwise
-    (which can resolve an exact tie of those digits the other way, for values
-    above 2^63 about once in 10^5). This slower path is evaluated with each
-    intermediate value bound once.
+    The JVM's own rendering (``Double.toString``) has the shortest digits when
+    it is plain with at most 15 significant digits, the common case, and is
+    used as it is inside generated code. Java 17 can add a digit to longer
+    renderings, so the other values (about one in fifty of the submitted
+    doubles) are rendered by numpy's shortest round-trip formatting in an
+    Arrow-batched pandas UDF; every other row passes it a null.
     """
     java = d.cast("string")
-    short_plain = ~java.contains("E") & (F.length(java) <= 16)
-    return F.when(short_plain | (d == 0), java).otherwise(_let(d, _long_double_text))
-
-
-def _long_double_text(x: Column) -> Column:
-    mag = F.abs(x)
-    normal = mag >= F.lit(_MIN_NORMAL)
-
-    def from_java(java: Column) -> Column:
-        body = F.regexp_replace(java, "^-", "")
-        is_sci = body.contains("E")
-        mant = F.when(is_sci, F.substring_index(body, "E", 1)).otherwise(body)
-        exp10 = F.when(is_sci, F.substring_index(body, "E", -1).cast("int")).otherwise(F.lit(0))
-        raw = F.regexp_replace(mant, "\\.", "")
-        digits = F.regexp_replace(raw, "^0+", "")
-        point = F.length(F.substring_index(mant, ".", 1)) + exp10 - (F.length(raw) - F.length(digits))
-        # Doubles from 2^53 up are integers, and below 2^63 a cast to bigint
-        # gives their exact digits, the better reference for the nearer pick.
-        exact = mag.cast("bigint").cast("string")
-        integral = (mag >= F.lit(2.0**53)) & (mag < F.lit(2.0**63))
-        parts = F.struct(
-            F.when(java.startswith("-"), F.lit("-")).otherwise(F.lit("")).alias("sign"),
-            F.when(integral, exact).otherwise(digits).alias("orig"),
-            F.when(integral, F.length(exact)).otherwise(point).alias("orig_point"),
-            digits.alias("digits"),
-            point.alias("point"),
-        )
-        for _ in range(3):
-            parts = _let(parts, shorten)
-        return _let(parts, lambda q: F.concat(q["sign"], _plain(q["digits"], q["point"])))
-
-    def shorten(p: Column) -> Column:
-        """One digit fewer, when a number of one digit fewer reads back as the double."""
-        digits = F.regexp_replace(p["digits"], "0+\\z", "")
-        point = p["point"]
-        k = F.length(digits)
-        trunc = digits.substr(F.lit(1), k - 1)
-        up = (trunc.try_cast("bigint") + 1).cast("string")
-        e = point - (k - 1)
-
-        def reads_back(int_digits: Column) -> Column:
-            return _roundtrips(F.concat(int_digits, F.lit("E"), e.cast("string")), mag)
-
-        def sig(int_digits: Column) -> Column:
-            return F.length(F.regexp_replace(int_digits, "0+\\z", ""))
-
-        trunc_ok, up_ok = reads_back(trunc), reads_back(up)
-        # When both read back, the shorter wins, then the nearer: compare the
-        # reference digits with the midpoint between the two candidates.
-        orig = p["orig"]
-        same_place = point == p["orig_point"]
-        head = orig.substr(F.lit(1), k - 1)
-        rest = F.regexp_replace(orig.substr(k, F.lit(64)), "0+\\z", "")
-        above_mid = same_place & (head == trunc) & (rest > F.lit("5"))
-        prefer_up = (sig(up) < sig(trunc)) | ((sig(up) == sig(trunc)) & above_mid)
-        pick_up = up_ok & (~trunc_ok | prefer_up)
-        new_digits = F.when(pick_up, up).when(trunc_ok, trunc).otherwise(digits)
-        new_point = F.when(pick_up | trunc_ok, F.length(new_digits) + e).otherwise(point)
-        keep = [p["sign"].alias("sign"), p["orig"].alias("orig"), p["orig_point"].alias("orig_point")]
-        done = F.struct(*keep, digits.alias("digits"), point.alias("point"))
-        shorter = F.struct(*keep, new_digits.alias("digits"), new_point.alias("point"))
-        return F.when((k <= 15) & normal, done).otherwise(shorter)
-
-    return _let(x.cast("string"), from_java)
+    short_plain = (~java.contains("E") & (F.length(java) <= 16)) | (d == 0)
+    return F.when(short_plain, java).otherwise(_shortest_plain(F.when(~short_plain, d)))
 
 
 def int_text(v: Column) -> Column:

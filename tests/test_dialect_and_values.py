@@ -109,10 +109,7 @@ def test_double_text_random_values(spark):
             xs.append(math.ldexp(rnd.random(), rnd.randrange(-1070, 1020)))
     got = _render(spark, xs)
     bad = [(x, got[i], bf.double_text(x)) for i, x in enumerate(xs) if got[i] != bf.double_text(x)]
-    # Above 2^63 an exact tie of the JVM's digits may resolve to the other
-    # neighbour (documented in double_text); everything below must be exact.
-    assert not [b for b in bad if abs(b[0]) < 2.0**63], bad[:5]
-    assert len(bad) <= len(xs) // 1000
+    assert not bad, bad[:5]
 
 
 def test_row_hash_separates_fields(spark):
