@@ -169,13 +169,15 @@ class Intake:
             (is_first & header_match).alias("is_header"),
         )
         fields = csv.split_fields(F.col("clean"))
-        parsed = base.withColumn("fields", fields).withColumn(
-            "is_data", ~F.col("is_header") & (F.col("clean") != "")
+        parsed = (
+            base.withColumn("fields", fields)
+            .withColumn("is_data", ~F.col("is_header") & (F.col("clean") != ""))
+            .withColumn("_failures", rec.type_failures(F.col("fields"), F.col("column_types"), self.width))
         )
-        reason, column = rec.problem(F.col("fields"), F.col("header"), F.col("column_types"), self.width)
+        reason, column = rec.problem(F.col("fields"), F.col("header"), F.col("_failures"))
         checked = parsed.withColumn("reason", F.when(F.col("is_data"), reason)).withColumn(
             "column", F.when(F.col("is_data"), column)
-        )
+        ).drop("_failures")
         good = F.col("is_data") & F.col("reason").isNull()
         values = F.when(good, rec.canonical_values(F.col("fields"), F.col("column_types"), self.width))
         return checked.withColumn("values", values).withColumn("row_hash", F.when(good, val.row_hash(F.col("values"), self.width)))

@@ -35,38 +35,45 @@ def clean_text(text: Column, is_first: Column) -> Column:
     return F.when(is_first, csv.drop_bom(line)).otherwise(line)
 
 
-def _first_failing_column(fields: Column, header: Column, types: Column, width: int, type_name: str, check):
-    """Name of the first column of ``type_name`` whose non-empty value fails ``check``."""
-    names = []
+def type_failures(fields: Column, types: Column, width: int) -> Column:
+    """Per header position: ``bad_int`` or ``bad_double`` when a non-empty value
+    fails its column type, else null. ``width`` is the widest contest header:
+    one plain expression per position keeps the checks inside generated code.
+    Compute it once, as its own column, and pass that column to ``problem``.
+    """
+    codes = []
     for i in range(width):
-        v = F.get(fields, i)
-        fails = (F.get(types, i) == type_name) & (v != "") & ~check(v)
-        names.append(F.when(fails, F.get(header, i)))
-    return F.coalesce(*names) if names else F.lit(None).cast("string")
+        v, t = F.get(fields, i), F.get(types, i)
+        filled = v != ""
+        codes.append(
+            F.when(filled & (t == "int") & ~val.is_int_text(v), F.lit("bad_int")).when(
+                filled & (t == "double") & ~val.is_double_text(v), F.lit("bad_double")
+            )
+        )
+    return F.array(*codes)
 
 
-def problem(fields: Column, header: Column, types: Column, width: int) -> tuple[Column, Column]:
+def problem(fields: Column, header: Column, failures: Column) -> tuple[Column, Column]:
     """(reason, column) for a data record, both null when it is valid.
 
     Reasons, first that applies: ``field_count`` (field count differs from the
     header's, or a quote is left open), ``empty_id`` (first field empty or only
     spaces), ``bad_int``, ``bad_double``. The column is the first header column
-    that fails for that reason; null for ``field_count``. ``width`` is the
-    widest contest header: one plain expression per position keeps the checks
-    inside generated code.
+    that fails for that reason; null for ``field_count``. ``failures`` is the
+    record's ``type_failures`` column.
     """
-    bad_int = _first_failing_column(fields, header, types, width, "int", val.is_int_text)
-    bad_double = _first_failing_column(fields, header, types, width, "double", val.is_double_text)
+    int_at = F.array_position(failures, "bad_int")
+    double_at = F.array_position(failures, "bad_double")
     reason = (
         F.when(fields.isNull() | (F.size(fields) != F.size(header)), F.lit("field_count"))
         .when(F.trim(F.get(fields, 0)) == "", F.lit("empty_id"))
-        .when(bad_int.isNotNull(), F.lit("bad_int"))
-        .when(bad_double.isNotNull(), F.lit("bad_double"))
+        .when(int_at > 0, F.lit("bad_int"))
+        .when(double_at > 0, F.lit("bad_double"))
     )
     column = (
         F.when(reason == "empty_id", F.get(header, 0))
-        .when(reason == "bad_int", bad_int)
-        .when(reason == "bad_double", bad_double)
+        .when(reason == "bad_int", F.get(header, (int_at - 1).cast("int")))
+        .when(reason == "bad_double", F.get(header, (double_at - 1).cast("int")))
     )
     return reason, column
 
