@@ -354,3 +354,15 @@ def read_log(spark: SparkSession, data_dir: str) -> LogFrames:
         contests=read_table(spark, data_dir, "contests"),
         teams=read_table(spark, data_dir, "teams"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what
+# ``tag_submission`` returns; the tests compare the job with it.
+TAG_SUBMISSION_SQL = """
+WITH u AS (SELECT DISTINCT * FROM uploads)
+SELECT u.upload_id, u.contest_id, u.submission_id, t.team_name, u.memo,
+       NOT (coalesce(u.submission_id, '') = '' OR coalesce(t.team_name, '') = '') AS ok,
+       CASE WHEN coalesce(u.submission_id, '') = '' THEN 'missing submission_id'
+            WHEN coalesce(t.team_name, '') = '' THEN 'missing team_name' END AS reason
+FROM u LEFT JOIN teams t ON u.team_id = t.team_id
+"""

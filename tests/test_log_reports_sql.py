@@ -14,3 +14,9 @@ def data_dir(request, small_dir, odd_dir):
 @pytest.mark.parametrize("name", sorted(log_reports.REFERENCE_SQL))
 def test_log_report_matches_sql(spark, data_dir, name):
     assert_same(getattr(log_reports, name)(spark, data_dir), data_dir, log_reports.REFERENCE_SQL[name])
+
+
+def test_tag_submission_matches_sql(spark, data_dir):
+    from handin.plans import submissions
+
+    assert_same(submissions.tag_submission(spark, data_dir), data_dir, submissions.TAG_SUBMISSION_SQL)
