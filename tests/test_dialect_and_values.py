@@ -10,6 +10,7 @@ from handin.functions import csv_dialect as csv
 from handin.functions import values as val
 from tests import brute_force as bf
 
+# Records made up for the test, including deliberately malformed ones.
 RECORDS = [
     "",
     ",",
@@ -66,6 +67,7 @@ def test_drop_cr_and_bom(spark):
     assert rows[2].b == "id,x"
 
 
+# Values made up for the test, including deliberately invalid ones.
 VALUES = ["1", "+7", "-0", "007", "2147483647", "2147483648", "-2147483648", "-2147483649", " 1", "1 ", "1.0",
           "abc", "NaN", "nan", "inf", "Infinity", "1e400", "-1e400", "1e-400", "0,5", " 0.5 ", "０", "１２",
           ".5", "5.", "+.5e3", "1e5", "1E+5", "1.5d", "0x10", "1_000", "-", "+", "", "1\n"]
