@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from handin.functions import calendar as cal
+from handin.functions import ordering as order
 from handin.operators import dedupe
 from handin.operators.intake import missing
 from handin.sources.tables import read_table
@@ -42,7 +43,7 @@ def dedupe_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team submission name, the upload that counts now: the latest one sent."""
     named = _uploads(spark, data_dir, _NAMED).filter(~missing("submission_id"))
-    latest = F.max(F.struct("submitted_at", "upload_id"))
+    latest = F.max(order.time_id_key(F.col("submitted_at"), F.col("upload_id")))
     return (
         named.groupBy("contest_id", "team_id", "submission_id")
         .agg(latest.alias("_latest"), F.count(F.lit(1)).alias("n_uploads"))
@@ -50,8 +51,8 @@ def latest_submission(spark: SparkSession, data_dir: str) -> DataFrame:
             "contest_id",
             "team_id",
             "submission_id",
-            F.col("_latest.upload_id").alias("upload_id"),
-            F.col("_latest.submitted_at").alias("submitted_at"),
+            order.key_id(F.col("_latest")).alias("upload_id"),
+            order.key_time(F.col("_latest")).alias("submitted_at"),
             "n_uploads",
         )
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from handin.functions import calendar as cal
+from handin.functions import ordering as order
 from handin.functions import csv_dialect as csv
 from handin.functions import values as val
 from handin.operators import store as st
@@ -142,8 +143,8 @@ def first_accepted_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     first = (
         v.filter("accepted")
         .groupBy("team_id")
-        .agg(F.min(F.struct("submitted_at", "upload_id")).alias("f"))
-        .select("team_id", F.col("f.upload_id").alias("upload_id"), F.col("f.submitted_at").alias("submitted_at"))
+        .agg(F.min(order.time_id_key(F.col("submitted_at"), F.col("upload_id"))).alias("f"))
+        .select("team_id", order.key_id(F.col("f")).alias("upload_id"), order.key_time(F.col("f")).alias("submitted_at"))
     )
     earlier = (
         v.select("team_id", F.col("submitted_at").alias("_at"))

@@ -127,3 +127,19 @@ def test_row_hash_separates_fields(spark):
 def test_canonical_value(spark, v, t, expected):
     df = spark.createDataFrame([(v, t)], "v string, t string")
     assert df.select(val.canonical_value(F.col("v"), F.col("t"))).first()[0] == expected
+
+
+def test_time_id_key_orders_like_the_pair(spark):
+    from datetime import datetime, timezone
+
+    from handin.functions import ordering
+
+    # Pairs made up for the test: ties in time, negative ids, times before 1970.
+    pairs = [(datetime(2024, 1, 1, tzinfo=timezone.utc), 5), (datetime(2024, 1, 1, tzinfo=timezone.utc), 7),
+             (datetime(2024, 1, 1, 0, 0, 0, 1, tzinfo=timezone.utc), -3), (datetime(1969, 12, 31, tzinfo=timezone.utc), 2**62),
+             (datetime(2026, 12, 31, 23, 59, 59, 999999, tzinfo=timezone.utc), -(2**63))]
+    df = spark.createDataFrame(pairs, "t timestamp, i bigint")
+    key = ordering.time_id_key(F.col("t"), F.col("i"))
+    rows = df.select("t", "i", key.alias("k"), ordering.key_time(key).alias("t2"), ordering.key_id(key).alias("i2")).collect()
+    assert all(r.t == r.t2 and r.i == r.i2 for r in rows)
+    assert [(r.t, r.i) for r in sorted(rows, key=lambda r: r.k)] == sorted((r.t, r.i) for r in rows)
