@@ -108,8 +108,8 @@ def late_logged(spark: SparkSession, data_dir: str, threshold_seconds: int = LAT
 def team_daily_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team and UTC day: uploads, distinct submission names, and a running total."""
     u = _uploads(spark, data_dir, _NAMED).withColumn("day", cal.utc_day(F.col("submitted_at")))
-    daily = u.groupBy("team_id", "day").agg(
-        F.any_value("contest_id").alias("contest_id"),
+    # A team belongs to one contest, so grouping by it too changes no group.
+    daily = u.groupBy("team_id", "day", "contest_id").agg(
         F.count(F.lit(1)).alias("n_uploads"),
         F.count_distinct("submission_id").alias("n_submission_ids"),
     )

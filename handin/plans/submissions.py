@@ -321,9 +321,9 @@ def replace_submission(spark: SparkSession, data_dir: str, root: str | None = No
     accepted = store._read(store._path("validation", 1)).filter("accepted")
     earliest = (
         accepted.groupBy(*KEY)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct("submitted_at", "upload_id")).alias("_e"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(order.time_id_key(F.col("submitted_at"), F.col("upload_id"))).alias("_e"))
         .filter(F.col("_n") >= 2)
-        .select(F.col("_e.upload_id").alias("upload_id"))
+        .select(order.key_id(F.col("_e")).alias("upload_id"))
     )
     store.republish(data_dir, earliest)
     return store.stored_receipts().select(*KEY, "upload_id", "n_rows", "checksum")
