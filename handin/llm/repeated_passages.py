@@ -50,8 +50,8 @@ class WordRuns:
 
     seen: dict[bytes, int] = {}
 
-    def __init__(self, text: str):
-        words, seen = text.encode().split(), self.seen
+    def __init__(self, text: str | None):
+        words, seen = (text or "").encode().split(), self.seen
         if len(seen) > 1_000_000:
             seen.clear()
         for word in set(words).difference(seen):
@@ -86,7 +86,7 @@ def _arrays(columns: list[list[np.ndarray]], types: list[type]) -> list[pa.Array
     return [pa.array(np.concatenate(c) if c else np.zeros(0), t) for c, t in zip(columns, types)]
 
 
-def _blocks(rows: DataFrame, window: int) -> DataFrame:
+def _blocks(rows: DataFrame, text_col: str, window: int) -> DataFrame:
     names = [*KEY, "anchor", "content", "first", "n_windows"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,16 +98,16 @@ def _blocks(rows: DataFrame, window: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     schema = f"{KEY[0]} long, {KEY[1]} int, anchor long, content long, first int, n_windows int"
-    return rows.select(*KEY, "text").mapInArrow(run, schema)
+    return rows.select(*KEY, F.col("doc").getField(text_col).alias("text")).mapInArrow(run, schema)
 
 
-def _windows(rows: DataFrame, window: int) -> DataFrame:
+def _windows(rows: DataFrame, text_col: str, window: int) -> DataFrame:
     """The windows of the listed blocks: one row each, with the anchor and the window's hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             source, anchors, starts, hashes, copies = [], [], [], [], []
-            for i, (text, blocks) in enumerate(zip(batch["text"], batch["blocks"])):
+            for i, (text, blocks) in enumerate(zip(batch["doc"].field(text_col), batch["blocks"])):
                 runs = WordRuns(text.as_py())
                 table = np.array([list(b.values()) for b in blocks.as_py()], dtype=np.int64)
                 n = table[:, 2]
@@ -127,36 +127,34 @@ def _windows(rows: DataFrame, window: int) -> DataFrame:
     return rows.mapInArrow(run, f"{KEY[0]} long, {KEY[1]} int, anchor long, hash long, first int, copies long")
 
 
-def repeated_spans(rows: DataFrame, window: int) -> DataFrame:
+def repeated_spans(rows: DataFrame, text_col: str, window: int) -> DataFrame:
     """``KEY`` and an array of ``spans`` (first and end word) for documents with repeated windows.
 
-    ``rows`` has ``KEY`` and ``text``.
+    ``rows`` has ``KEY`` and the source row ``doc``. Joins take exactly these columns, so
+    that Spark shuffles the texts once for all of them.
     """
-    blocks = staged(_blocks(rows, window), "passage-blocks")
-    anchors = (
-        blocks.groupBy("anchor")
-        .agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
-        .filter("n > 1")
-    )
-    repeated = blocks.join(anchors, "anchor")
-    whole = repeated.filter("low = high").select(*KEY, "first", "n_windows")
+    # Nearly all anchors occur once. Only repeated ones are stored with their blocks.
+    blocks = _blocks(rows, text_col, window)
+    anchors = blocks.groupBy("anchor").count().filter("count > 1")
+    repeated = staged(blocks.join(anchors, "anchor", "left_semi"), "passage-blocks")
 
-    # Anchors with differing blocks: count each content, then compare one block of each by windows.
-    differing = repeated.filter("low <> high").select(*blocks.columns)
-    contents = differing.groupBy("anchor", "content").agg(
+    contents = repeated.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"),
         *(F.first(c).alias(c) for c in (*KEY, "first", "n_windows")),
     )
-    copied = differing.join(contents.filter("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
-    listed = contents.groupBy(*KEY).agg(
+    copied = repeated.join(contents.filter("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
+
+    # Where blocks of one anchor differ, compare one block of each content by windows.
+    differing = contents.join(contents.groupBy("anchor").count().filter("count > 1"), "anchor", "left_semi")
+    listed = differing.groupBy(*KEY).agg(
         F.collect_list(F.struct("anchor", "first", "n_windows", "copies")).alias("blocks")
     )
-    windows = staged(_windows(rows.select(*KEY, "text").join(listed, KEY), window), "passage-windows")
+    windows = _windows(rows.join(listed, KEY), text_col, window)
     found = windows.groupBy("anchor", "hash").agg(F.sum("copies").alias("total")).filter("total > 1")
     single = windows.filter("copies = 1").join(found, ["anchor", "hash"], "left_semi")
 
     spans = (
-        whole.union(copied.select(*KEY, "first", "n_windows"))
+        copied.select(*KEY, "first", "n_windows")
         .union(single.select(*KEY, "first", F.lit(1)))
         .select(*KEY, F.struct("first", (F.col("first") + F.col("n_windows") + window - 1).alias("end")).alias("span"))
     )
@@ -173,15 +171,15 @@ def drop_repeated_passages(
     unchanged. Adds ``n_words`` and ``n_removed``, which replace columns of these
     names. A null or empty text has no words and stays as it is.
     """
-    rows = keyed(docs, id_col, text_col)
+    rows = keyed(docs, id_col, text_col).select(*KEY, "doc")
     # A row that repeats id and text shares its key; its spans come once for each copy.
-    texts = rows.join(repeated_spans(rows, window_words), KEY, "left")
+    texts = rows.join(repeated_spans(rows, text_col, window_words), KEY, "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, n_words, n_removed = [], [], []
-            for text, spans in zip(batch["text"], batch["spans"]):
-                words = text.as_py().encode().split()
+            for text, spans in zip(batch["doc"].field(text_col), batch["spans"]):
+                words = (text.as_py() or "").encode().split()
                 change = np.zeros(len(words) + 1, dtype=np.int64)
                 for span in spans.as_py() or ():
                     change[span["first"]] += 1
@@ -196,7 +194,7 @@ def drop_repeated_passages(
             )
 
     doc_type = rows.schema["doc"].dataType.simpleString()
-    result = texts.select("doc", "text", "spans").mapInArrow(
+    result = texts.mapInArrow(
         run, f"doc {doc_type}, kept string, n_words long, n_removed long"
     )
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("doc").getField(text_col))
