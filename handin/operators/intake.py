@@ -63,6 +63,19 @@ class LogFrames:
         self.sample_ids = sample_ids
 
 
+def contest_frames(spark: SparkSession, data_dir: str, contest_id: str) -> LogFrames:
+    """The log of one contest: the other contests' records are dropped before anything is shuffled by upload."""
+    t = Tables(spark, data_dir)
+    uploads = t.uploads.filter(F.col("contest_id") == contest_id)
+    ids = uploads.select("upload_id").distinct()
+    return LogFrames(
+        uploads=uploads,
+        upload_records=t.upload_records.join(ids, "upload_id", "left_semi"),
+        contests=t.contests,
+        teams=t.teams,
+    )
+
+
 class Intake:
     """Lazily built frames over the log tables.
 

@@ -19,7 +19,7 @@ from handin.functions import ordering as order
 from handin.functions import csv_dialect as csv
 from handin.functions import values as val
 from handin.operators import store as st
-from handin.operators.intake import Intake, LogFrames, missing
+from handin.operators.intake import Intake, LogFrames, contest_frames, missing
 from handin.plans.submission_store import KEY, RECEIPT_COLUMNS, SubmissionStore
 from handin.session import new_work_dir
 from handin.sources.tables import Tables, read_table
@@ -199,7 +199,7 @@ def read_submission(spark: SparkSession, data_dir: str, contest_id: str, schema:
     """
     names = [f.name.lower() for f in schema.fields]
     types = [_TYPE_NAMES[f.dataType] for f in schema.fields]
-    it = Intake(spark, data_dir)
+    it = Intake(spark, contest_frames(spark, data_dir, contest_id))
     heads = it.headers.filter(F.col("contest_id") == contest_id).select(
         "upload_id",
         F.coalesce(
@@ -297,11 +297,17 @@ def submit_upload(spark: SparkSession, data_dir: str, upload_id: int, root: str
     """
     store = SubmissionStore(spark, root or new_work_dir(spark, "submit"))
     frames = _one_upload(spark, data_dir, upload_id)
-    store.republish(frames, frames.uploads.select("upload_id"))
-    stored = store.stored_rows().filter(F.col("upload_id") == upload_id)
-    return st.submission_receipt(
-        stored.select(*st.TAGS, "values"), values=F.col("values")
-    ).select("contest_id", "submission_id", "team_name", "memo", "n_rows", "checksum")
+    receipts = store.republish(frames, frames.uploads.select("upload_id"))
+    # The submission's key, one row, lets the scan skip all other partitions of the store.
+    key = receipts.filter(F.col("upload_id") == upload_id).select(*KEY).first()
+    if key is None:
+        return store.stored_receipts("team_name", "memo").limit(0).select(*st.TAGS, "n_rows", "checksum")
+    stored = store.stored_receipts("team_name", "memo").filter(
+        (F.col("contest_id") == key.contest_id)
+        & (F.col("team_id") == key.team_id)
+        & (F.col("submission_id") == key.submission_id)
+    )
+    return stored.select(*st.TAGS, "n_rows", "checksum")
 
 
 def submit_backlog(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -318,7 +324,7 @@ def replace_submission(spark: SparkSession, data_dir: str, root: str | None = No
     """
     store = SubmissionStore(spark, root or new_work_dir(spark, "replace"))
     store.apply(data_dir)
-    accepted = store._read(store._path("validation", 1)).filter("accepted")
+    accepted = store.verdicts().filter("accepted").dropDuplicates(["upload_id"])
     earliest = (
         accepted.groupBy(*KEY)
         .agg(F.count(F.lit(1)).alias("_n"), F.min(order.time_id_key(F.col("submitted_at"), F.col("upload_id"))).alias("_e"))
