@@ -60,12 +60,29 @@ UPLOAD_RECORDS = T.StructType(
     ]
 )
 
+CONTEST_METRICS = T.StructType(
+    [
+        T.StructField("contest_id", T.StringType()),
+        T.StructField("metric", T.StringType()),
+    ]
+)
+
+ANSWERS = T.StructType(
+    [
+        T.StructField("contest_id", T.StringType()),
+        T.StructField("record_id", T.StringType()),
+        T.StructField("target", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     "contests": CONTESTS,
     "sample_ids": SAMPLE_IDS,
     "teams": TEAMS,
     "uploads": UPLOADS,
     "upload_records": UPLOAD_RECORDS,
+    "contest_metrics": CONTEST_METRICS,
+    "answers": ANSWERS,
 }
 
 
@@ -79,7 +96,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The five log tables of one data folder, read lazily by attribute."""
+    """The tables of one data folder, read lazily by attribute."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
