@@ -77,6 +77,16 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def frequent_keys(counts: DataFrame, least: int, label: str) -> DataFrame:
+    """The keys of ``counts`` whose ``count`` is at least ``least``, as a stored table to semi-join with.
+
+    Spark splits the rows of a frequent key over several tasks only if both sides of
+    the join are shuffled for it. Keys taken straight from their aggregation are not;
+    a stored table is, or it is broadcast if it is small.
+    """
+    return staged(counts.filter(F.col("count") >= least).drop("count"), label)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """A small table kept in the shared checkpoint folder."""
     shared_root(df.sparkSession)

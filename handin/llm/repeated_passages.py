@@ -29,7 +29,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from handin.llm.documents import KEY, keyed, read_documents, source_columns, staged
+from handin.llm.documents import KEY, frequent_keys, keyed, read_documents, source_columns, staged
 
 #: Words in an anchor phrase.
 ANCHOR_WORDS = 10
@@ -135,22 +135,24 @@ def repeated_spans(rows: DataFrame, text_col: str, window: int) -> DataFrame:
     """
     # Nearly all anchors occur once. Only repeated ones are stored with their blocks.
     blocks = _blocks(rows, text_col, window)
-    anchors = blocks.groupBy("anchor").count().filter("count > 1")
+    anchors = frequent_keys(blocks.groupBy("anchor").count(), 2, "passage-anchors")
     repeated = staged(blocks.join(anchors, "anchor", "left_semi"), "passage-blocks")
 
     contents = repeated.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"),
         *(F.first(c).alias(c) for c in (*KEY, "first", "n_windows")),
     )
+    contents = staged(contents, "passage-contents")
     copied = repeated.join(contents.filter("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
 
     # Where blocks of one anchor differ, compare one block of each content by windows.
-    differing = contents.join(contents.groupBy("anchor").count().filter("count > 1"), "anchor", "left_semi")
+    several = frequent_keys(contents.groupBy("anchor").count(), 2, "differing-anchors")
+    differing = contents.join(several, "anchor", "left_semi")
     listed = differing.groupBy(*KEY).agg(
         F.collect_list(F.struct("anchor", "first", "n_windows", "copies")).alias("blocks")
     )
     windows = _windows(rows.join(listed, KEY), text_col, window)
-    found = windows.groupBy("anchor", "hash").agg(F.sum("copies").alias("total")).filter("total > 1")
+    found = frequent_keys(windows.groupBy("anchor", "hash").agg(F.sum("copies").alias("count")), 2, "repeated-windows")
     single = windows.filter("copies = 1").join(found, ["anchor", "hash"], "left_semi")
 
     spans = (
