@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from handin.llm.documents import KEY, SPACES, ascii_lower, keyed, read_documents, source_columns
+from handin.llm.documents import KEY, SPACES, ascii_lower, frequent_keys, keyed, read_documents, source_columns
 
 
 def line_key(line: Column) -> Column:
@@ -42,15 +42,14 @@ def drop_common_lines(
     rows = keyed(docs, id_col, text_col)
     lines = F.split("text", "\n")
 
-    common = (
+    counts = (
         rows.select(F.explode_outer(F.array_distinct(F.transform(lines, line_key))).alias("key"))
         .filter(F.char_length("key") >= min_key_chars)
         .select(*_hashes(F.col("key")))
         .groupBy("line_a", "line_b")
         .count()
-        .filter(F.col("count") >= min_documents)
-        .drop("count")
     )
+    common = frequent_keys(counts, min_documents, "common-lines")
     dropped = (
         rows.select(*KEY, F.posexplode_outer(lines).alias("position", "line"))
         .select(*KEY, "position", line_key(F.col("line")).alias("key"))
