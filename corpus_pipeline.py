@@ -8,6 +8,7 @@ one returns where every piece of every document lies in the training sequences.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from handin.llm.benchmark_overlap import drop_leaks
 from handin.llm.common_lines import drop_common_lines
@@ -23,8 +24,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lines that many documents share go."""
-    return drop_common_lines(docs).select(*docs.columns)
+    """Lines that many documents share go; ``n_chars`` counts what is left."""
+    kept = drop_common_lines(docs)
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(*docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
