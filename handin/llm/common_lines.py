@@ -59,19 +59,20 @@ def drop_common_lines(
         .groupBy(*KEY)
         .agg(F.collect_set("position").alias("dropped"))
     )
-    n_lines = F.size("lines")
-    kept = F.array_except(F.sequence(F.lit(0), n_lines - 1), "dropped")
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
+    # Source columns come back in a step of their own, as they may be named like those in use here.
     return (
         rows.join(dropped, KEY, "left")
         .select("doc", "text", "dropped", lines.alias("lines"))
         .select(
-            *source_columns(docs, text_col, "n_lines", "n_dropped"),
+            "doc",
             F.when(F.col("dropped").isNull(), F.col("text"))
             .otherwise(F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n"))
-            .alias(text_col),
-            n_lines.cast("long").alias("n_lines"),
+            .alias("kept"),
+            F.size("lines").cast("long").alias("n_lines"),
             F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
         )
+        .select(*source_columns(docs, text_col, "n_lines", "n_dropped"), F.col("kept").alias(text_col), "n_lines", "n_dropped")
     )
 
 
