@@ -83,10 +83,10 @@ class Intake:
     tables as DataFrame attributes, such as ``LogFrames``.
     """
 
-    def __init__(self, spark: SparkSession, source, rows_per_bucket: int = skew.ROWS_PER_BUCKET):
+    def __init__(self, spark: SparkSession, source, rows_per_bucket: int | None = None):
         self.spark = spark
         self.tables = Tables(spark, source) if isinstance(source, str) else source
-        self.rows_per_bucket = rows_per_bucket
+        self.rows_per_bucket = rows_per_bucket or skew.ROWS_PER_BUCKET
 
     def attach(self, per_upload: DataFrame) -> DataFrame:
         """Join one-row-per-upload data onto ``records`` without a hot task.
