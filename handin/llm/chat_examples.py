@@ -3,9 +3,7 @@
 A conversation becomes one transcript in which control strings mark each turn. Every
 assistant turn gives an example: all turns before it are context, and only the reply
 is trained on. Since the context is everything up to the reply, each example is a
-beginning of the transcript. The transcript is stored once, with the span of each
-reply, and examples are cut from it on demand; writing them all out would take space
-with the square of a conversation's length.
+beginning of the transcript, and is cut from it at the span of its reply.
 
 Texts may hold control strings themselves. A backslash is put between the ``<`` and
 the ``|`` that could start one, after any backslashes that are there already, so it
@@ -80,23 +78,28 @@ def turns_of(transcript: Column) -> Column:
 
 
 def chat_report(turns: DataFrame) -> DataFrame:
-    """Digests of every conversation and of its trained text, read back from the formatted output.
+    """Digests of every conversation and of what its examples train on, read back from the formatted output.
 
-    ``formatted_chars`` counts the transcript, which holds every example.
+    ``formatted_chars`` counts the texts of all examples; a conversation without replies has none.
     """
-    reply = lambda r: F.substring(F.col("transcript"), r["start"] + 1, r["length"])
-    read = format_conversations(turns).select(
-        "conv_id",
-        "transcript",
-        turns_of(F.col("transcript")).alias("turns"),
-        F.array_join(F.transform("replies", lambda r: unescape(reply(r))), "").alias("trained"),
+    formatted = format_conversations(turns)
+    reply = F.substring(F.col("text"), F.col("loss_start") + 1, F.col("loss_length"))
+    trained = (
+        training_examples(formatted)
+        .select("conv_id", F.struct("example", unescape(reply).alias("reply")).alias("part"), F.char_length("text").alias("chars"))
+        .groupBy(F.col("conv_id").alias("trained_id"))
+        .agg(F.array_join(F.sort_array(F.collect_list("part"))["reply"], "").alias("trained"), F.sum("chars").alias("chars"))
+        .select("trained_id", F.char_length("trained").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"), "chars")
     )
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    return read.select(
+    read = formatted.select("conv_id", turns_of(F.col("transcript")).alias("turns")).select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256")
+    )
+    return read.join(trained, F.col("conv_id").eqNullSafe(F.col("trained_id")), "left").select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.char_length("trained").cast("long").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        F.char_length("transcript").cast("long").alias("formatted_chars"),
+        "n_turns",
+        "turns_sha256",
+        F.coalesce("loss_chars", F.lit(0)).cast("long").alias("loss_chars"),
+        F.coalesce("loss_sha256", F.sha2(F.lit(""), 256)).alias("loss_sha256"),
+        F.coalesce("chars", F.lit(0)).cast("long").alias("formatted_chars"),
     )
