@@ -147,11 +147,12 @@ def fingerprint_links(prints: DataFrame, pairwise: int = PAIRWISE) -> DataFrame:
 def near_copy_groups(
     docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Per row: ``id_col``, the document key, ``fingerprint`` and ``component_id``.
+    """Per row: ``id_col``, the document key, ``fingerprint``, ``root`` and ``component_id``.
 
-    ``component_id`` is the smallest id of the group, the row's own if it is alone.
+    ``root`` is the fingerprint that stands for the group, and unique to it. ``component_id`` is the smallest id of the group, the row's own if it is alone.
     Texts without words all have fingerprint zero and so form one group. Rows with
-    a null id take part; a group of nothing but null ids has a null component.
+    a null id take part; a group of nothing but null ids has a null component, and
+    groups that share a repeated id may have the same one.
     """
     rows = staged(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
     prints = rows.groupBy("fingerprint").agg(F.min("id").alias("first"))
@@ -160,8 +161,10 @@ def near_copy_groups(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
     components = of_print.groupBy("root").agg(F.min("first").alias("component_id"))
-    labels = of_print.join(components, "root").select("fingerprint", "component_id")
-    return rows.join(labels, "fingerprint").select(F.col("id").alias(id_col), *KEY, "fingerprint", "component_id")
+    labels = of_print.join(components, "root").select("fingerprint", "root", "component_id")
+    return rows.join(labels, "fingerprint").select(
+        F.col("id").alias(id_col), *KEY, "fingerprint", "root", "component_id"
+    )
 
 
 def keep_one_per_group(
@@ -174,7 +177,7 @@ def keep_one_per_group(
     groups = near_copy_groups(docs, shingle_words, id_col, text_col)
     first = (
         groups.filter(F.col(id_col).eqNullSafe(F.col("component_id")))
-        .groupBy("component_id")
+        .groupBy("root")
         .agg(F.min(F.struct(*KEY)).alias("kept"))
         .select("kept.*")
     )

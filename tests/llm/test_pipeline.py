@@ -91,6 +91,14 @@ def test_near_dedup_stage_keeps_one_of_each_group(spark, docs, tables):
     assert ids(kept) == [*PLAIN, 20, 22, 23, 24, 25, 27, 28, None]
 
 
+def test_near_dedup_stage_keeps_unrelated_texts_without_an_id_of_their_own(spark, tables):
+    texts = [(i, prose(f"{i} {n}")) for i in (None, 7) for n in range(4)]
+    copies = [(None, prose("None 0")), (7, prose("7 0"))]
+    docs = spark.createDataFrame([row(*r) for r in texts + copies], SCHEMA)
+    kept = corpus_pipeline.near_dedup(spark, docs, tables).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted((i or 0, t) for i, t in texts)
+
+
 def test_decontamination_stage_drops_documents_with_an_item(spark, docs, tables):
     kept = corpus_pipeline.decontamination(spark, docs, tables)
     assert kept.schema == docs.schema
