@@ -67,13 +67,13 @@ def computed_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline_outer(F.array(F.struct("*"))))
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
+def staged(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write a table to the shared folder and read it back, which cuts the lineage.
 
     A lost executor then costs a reread, not another run of what made the table.
     """
     path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -19,8 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from handin.llm.documents import read_documents, staged
 from handin.llm.tokens import default_vocabulary, encoder
@@ -30,6 +33,9 @@ CAPACITY = 2048
 #: Id appended to every text when packing for training.
 END_ID = 1
 
+#: Id that fills up training sequences. It may occur in texts too; the pieces tell where a sequence ends.
+PAD_ID = 0
+
 #: Pieces of one length that are numbered in one window, on average.
 PIECES_PER_BUCKET = 4096
 
@@ -39,20 +45,21 @@ def token_pieces(
     vocabulary: str,
     end_id: int = END_ID,
     capacity: int = CAPACITY,
-    with_ids: bool = True,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Encode every text, append ``end_id`` and cut the ids into pieces of at most ``capacity``.
 
-    One row per piece: ``id_col``, ``start``, ``length``, ``ids_crc32`` (of the ids
-    as little-endian unsigned 32-bit integers), ``doc_tokens`` and, if asked for,
-    ``ids``. A null or empty text has the end id alone. Other columns are dropped.
+    One row per piece: ``id_col``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``
+    and ``ids``, which are little-endian unsigned 32-bit integers compressed with
+    Zstandard, as Spark's usual codecs hardly shrink them. A null or empty text has the
+    end id alone. Other columns are dropped.
     """
-    names = [id_col, "start", "length", "ids_crc32", "doc_tokens", *["ids"] * with_ids]
+    names = [id_col, "start", "length", "ids_crc32", "doc_tokens", "ids"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end, step = encoder(vocabulary).encode, np.array([end_id], dtype="<u4").tobytes(), 4 * capacity
+        compress = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
             source, rows, ids = [], [], []
             for i, text in enumerate(batch[1]):
@@ -61,18 +68,16 @@ def token_pieces(
                     piece = data[at : at + step]
                     source.append(i)
                     rows.append((at // 4, len(piece) // 4, zlib.crc32(piece), len(data) // 4))
-                    if with_ids:
-                        ids.append(np.frombuffer(piece, dtype="<i4"))
+                    ids.append(compress(piece))
             figures = np.array(rows, dtype=np.int64).reshape(-1, 4)
             columns = [batch[0].take(pa.array(source, pa.int64())), *(pa.array(c) for c in figures.T)]
-            if with_ids:
-                columns.append(pa.array(ids, pa.list_(pa.int32())))
+            columns.append(pa.array(ids, pa.binary()))
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    schema = f"`{id_col}` {id_type}, start long, length long, ids_crc32 long, doc_tokens long"
-    return texts.mapInArrow(run, schema + ", ids array<int>" * with_ids)
+    schema = f"`{id_col}` {id_type}, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
+    return texts.mapInArrow(run, schema)
 
 
 def packing_patterns(histogram: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
@@ -172,23 +177,60 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length_col: str = "length"
     )
 
 
-def training_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids`` and, beside them, the ``offsets`` where pieces begin.
+def training_sequences(packed: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """One row per sequence: its ``pieces`` in order and ``capacity`` ``ids``, the last ones padding.
 
-    ``packed`` is the result of ``pack`` on pieces with their ids.
+    ``packed`` is the result of ``pack`` on pieces with their ids. ``pieces`` has its
+    other columns, but for the checksum, which can be taken from the sequence.
     """
-    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    return (
-        packed.groupBy("sequence_id")
-        .agg(parts.alias("parts"))
-        .select("sequence_id", F.flatten("parts.ids").alias("ids"), F.col("parts.offset").alias("offsets"))
-    )
+    piece = F.struct(*(c for c in packed.columns if c not in ("sequence_id", "ids", "ids_crc32")))
+    parts = F.sort_array(F.collect_list(F.struct("offset", piece.alias("piece"), "ids")))
+    rows = packed.groupBy("sequence_id").agg(parts.alias("parts"))
+    rows = rows.select("sequence_id", F.col("parts.piece").alias("pieces"), F.col("parts.ids").alias("ids"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expand = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            ids = np.full((batch.num_rows, capacity), PAD_ID, dtype="<u4")
+            for sequence, parts in zip(ids, batch["ids"]):
+                data = np.frombuffer(b"".join(map(expand, parts.as_py())), dtype="<u4")
+                sequence[: len(data)] = data
+            starts = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * capacity, pa.int32())
+            columns = [batch["sequence_id"], batch["pieces"], pa.ListArray.from_arrays(starts, ids.view("<i4").ravel())]
+            yield pa.RecordBatch.from_arrays(columns, names=["sequence_id", "pieces", "ids"])
+
+    return rows.mapInArrow(run, StructType(rows.schema.fields[:2]).add("ids", ArrayType(IntegerType())))
+
+
+def sequence_pieces(sequences: DataFrame) -> DataFrame:
+    """The pieces of ``training_sequences``, each with the ``ids_crc32`` of the ids at its place.
+
+    The checksum is of the ids as little-endian unsigned 32-bit integers.
+    """
+    fields = sequences.schema["pieces"].dataType.elementType.fields
+    names = [f.name for f in fields]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["ids"].flatten().to_numpy().astype("<i4", copy=False)
+            lengths = batch["ids"].value_lengths().to_numpy()
+            begins = np.cumsum(lengths, dtype=np.int64) - lengths
+            sequence, columns = pc.list_parent_indices(batch["pieces"]), batch["pieces"].flatten().flatten()
+            at = begins[sequence.to_numpy()] + columns[names.index("offset")].to_numpy()
+            ends = at + columns[names.index("length")].to_numpy()
+            sums = [zlib.crc32(ids[a:b]) for a, b in zip(at.tolist(), ends.tolist())]
+            columns += [batch["sequence_id"].take(sequence), pa.array(sums, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=[*names, "sequence_id", "ids_crc32"])
+
+    return sequences.mapInArrow(run, StructType(fields).add("sequence_id", "long").add("ids_crc32", "long"))
 
 
 def packed_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = CAPACITY) -> DataFrame:
-    """Where every piece of every document lies in the training sequences."""
-    pieces = token_pieces(docs, vocabulary or default_vocabulary(), capacity=capacity, with_ids=False)
-    return pack(staged(pieces, "token-pieces"), capacity)
+    """Write the training sequences of all documents; where every piece lies in them, read back from there."""
+    pieces = staged(token_pieces(docs, vocabulary or default_vocabulary(), capacity=capacity), "token-pieces")
+    packed = pack(pieces, capacity)
+    sequences = staged(training_sequences(packed, capacity), "training-sequences", compression="zstd")
+    return sequence_pieces(sequences).select(*(c for c in packed.columns if c != "ids"))
 
 
 def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
