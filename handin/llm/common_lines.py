@@ -21,8 +21,12 @@ def line_key(line: Column) -> Column:
 
 
 def _hashes(key: Column) -> list[Column]:
-    """128 bits, so that distinct lines of any corpus keep distinct hashes."""
-    return [F.xxhash64(key).alias("line_a"), F.xxhash64(key, F.lit(1)).alias("line_b")]
+    """128 bits, so that distinct lines of any corpus keep distinct hashes.
+
+    The hash of one column seeds the next, so the number comes first: the key is then
+    hashed under another seed.
+    """
+    return [F.xxhash64(key).alias("line_a"), F.xxhash64(F.lit(1), key).alias("line_b")]
 
 
 def drop_common_lines(
