@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from handin.llm.documents import read_documents
-from handin.llm.tokens import default_vocabulary
+from handin.llm.tokens import byte_letters, default_vocabulary
 
 #: White space as the vocabulary sees it.
 WHITE = r"\t-\r \x85\xa0  -     　"
@@ -66,15 +66,13 @@ class BytePairs:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
-        # Vocabulary files write each byte as one visible character: itself, or one from 256 on.
-        visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        hidden = [b for b in range(256) if b not in set(visible)]
-        byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        letters = byte_letters()
+        byte_of = {c: b for b, c in enumerate(letters)}
         ids = settings["model"]["vocab"]
         special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self.bytes_of = {i: bytes(byte_of[c] for c in token) for token, i in ids.items() if token not in special}
         self.bytes_of |= {i: token.encode() for token, i in special.items()}
-        self.id_of_byte = [ids[c] for c in sorted(byte_of, key=byte_of.get)]
+        self.id_of_byte = [ids[c] for c in letters]
 
         self.ranks: dict[tuple[int, int], int] = {}
         self.merged: list[int] = []

@@ -7,20 +7,24 @@ onto the packs with the most room left, many alike packs at a time; what comes o
 is a short list of packing patterns with counts.
 
 Patterns go back to the pieces by rank: the n-th piece of a length takes the n-th
-place that the patterns offer for that length. Ranks are counted in buckets, so a
-length that a third of all pieces share is not numbered by one task.
+place that the patterns offer for that length. Each task numbers its own pieces of a
+length, and a table of counts tells how many come before them. So pieces need not be
+sorted or moved to be ranked, even if a third of them have one length.
 """
 
 from __future__ import annotations
 
 import heapq
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
@@ -36,8 +40,26 @@ END_ID = 1
 #: Id that fills up training sequences. It may occur in texts too; the pieces tell where a sequence ends.
 PAD_ID = 0
 
-#: Pieces of one length that are numbered in one window, on average.
-PIECES_PER_BUCKET = 4096
+#: The task that numbered a piece, and the piece's number among those of its length there.
+RANK = ["piece_task", "piece_number"]
+
+
+class PieceNumbers:
+    """Numbers the pieces of each length in the order in which a task meets them."""
+
+    def __init__(self):
+        self.task, self.met = TaskContext.get().partitionId(), defaultdict(count)
+
+    def columns(self, lengths: list[int]) -> list[pa.Array]:
+        """The columns ``RANK``."""
+        numbers = [next(self.met[n]) for n in lengths]
+        return [pa.array([self.task] * len(numbers), pa.int32()), pa.array(numbers, pa.int64())]
+
+
+def small_ids(ids: bytes) -> bytes:
+    """32-bit ids in 16 bits each if all fit, which also compresses better."""
+    wide = np.frombuffer(ids, dtype="<u4")
+    return wide.astype("<u2").tobytes() if wide.max(initial=0) < 1 << 16 else ids
 
 
 def token_pieces(
@@ -50,16 +72,17 @@ def token_pieces(
 ) -> DataFrame:
     """Encode every text, append ``end_id`` and cut the ids into pieces of at most ``capacity``.
 
-    One row per piece: ``id_col``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``
-    and ``ids``, which are little-endian unsigned 32-bit integers compressed with
-    Zstandard, as Spark's usual codecs hardly shrink them. A null or empty text has the
-    end id alone. Other columns are dropped.
+    One row per piece: ``id_col``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``,
+    ``ids`` and ``RANK``. The checksum is of little-endian unsigned 32-bit integers; ``ids``
+    has 16 bits each where they fit, else 32, compressed with Zstandard, as Spark's usual
+    codecs hardly shrink them. A null or empty text has the end id alone. Other columns
+    are dropped.
     """
-    names = [id_col, "start", "length", "ids_crc32", "doc_tokens", "ids"]
+    names = [id_col, "start", "length", "ids_crc32", "doc_tokens", "ids", *RANK]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end, step = encoder(vocabulary).encode, np.array([end_id], dtype="<u4").tobytes(), 4 * capacity
-        compress = zstandard.ZstdCompressor(level=1).compress
+        compress, numbers = zstandard.ZstdCompressor(level=3).compress, PieceNumbers()
         for batch in batches:
             source, rows, ids = [], [], []
             for i, text in enumerate(batch[1]):
@@ -68,15 +91,16 @@ def token_pieces(
                     piece = data[at : at + step]
                     source.append(i)
                     rows.append((at // 4, len(piece) // 4, zlib.crc32(piece), len(data) // 4))
-                    ids.append(compress(piece))
+                    ids.append(compress(small_ids(piece)))
             figures = np.array(rows, dtype=np.int64).reshape(-1, 4)
             columns = [batch[0].take(pa.array(source, pa.int64())), *(pa.array(c) for c in figures.T)]
-            columns.append(pa.array(ids, pa.binary()))
+            columns += [pa.array(ids, pa.binary()), *numbers.columns([row[1] for row in rows])]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     schema = f"`{id_col}` {id_type}, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
+    schema += f", {RANK[0]} int, {RANK[1]} long"
     return texts.mapInArrow(run, schema)
 
 
@@ -124,57 +148,57 @@ def _places(patterns: list[tuple[int, list[int]]]) -> np.ndarray:
     return np.array(sorted(runs), dtype=np.int64).reshape(-1, 4).T
 
 
+def numbered(pieces: DataFrame, length_col: str = "length") -> DataFrame:
+    """The pieces with the columns ``RANK``, as a stored table."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = PieceNumbers()
+        for batch in batches:
+            columns = [*batch.columns, *numbers.columns(batch[length_col].to_pylist())]
+            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, *RANK])
+
+    plain = pieces.drop(*RANK)
+    return staged(plain.mapInArrow(run, plain.schema.add(RANK[0], "int").add(RANK[1], "long")), "numbered-pieces")
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY, length_col: str = "length") -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there.
 
     Pieces of a sequence follow each other without gaps from offset 0. All columns
-    are kept, but for earlier ones of these two names. Lengths must lie between 1
-    and ``capacity``; any other length, null too, raises an error. An empty table
+    are kept, but for earlier ones of these two names and for ``RANK``. Lengths must lie
+    between 1 and ``capacity``; any other length, null too, raises an error. An empty table
     gives an empty result.
 
-    ``pieces`` is read more than once: pass a stored table.
+    Pieces with the columns ``RANK``, as ``token_pieces`` gives them, are read more than once
+    and must be a stored table; others are numbered and stored first.
     """
-    row = pieces.select(F.struct("*").alias("piece"), F.col(length_col).cast("long").alias("length"))
-    histogram = {r["length"]: r["count"] for r in row.groupBy("length").count().limit(capacity + 2).collect()}
+    if not set(RANK) <= set(pieces.columns):
+        pieces = numbered(pieces, length_col)
+    task, number, length = F.col(RANK[0]), F.col(RANK[1]), F.col(length_col).cast("long")
+    counts = staged(pieces.groupBy(task.alias("task"), length.alias("length")).count(), "piece-counts")
+    sums = counts.groupBy("length").agg(F.sum("count").alias("count")).limit(capacity + 2)
+    histogram = {r["length"]: r["count"] for r in sums.collect()}
     if bad := [n for n in histogram if n is None or not 1 <= n <= capacity]:
         raise ValueError(f"piece lengths must be between 1 and {capacity}, found {bad[:5]}")
-    buckets = max(histogram.values(), default=1) // PIECES_PER_BUCKET + 1
-
-    spread = row.withColumn("bucket", F.pmod(F.xxhash64("piece"), F.lit(buckets)))
-    before = (
-        spread.groupBy("length", "bucket")
-        .count()
-        .select(
-            "length",
-            "bucket",
-            (F.sum("count").over(Window.partitionBy("length").orderBy("bucket")) - F.col("count")).alias("before"),
-        )
-    )
-    within = Window.partitionBy("length", "bucket").orderBy("piece")
-    ranked = (
-        spread.withColumn("rank", F.row_number().over(within))
-        .join(before, ["length", "bucket"])
-        .select("piece", "length", (F.col("before") + F.col("rank") - 1).alias("rank"))
-    )
 
+    # One short row per task and length. Stored, it has a known size, by which Spark chooses the join.
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("task")) - F.col("count")
+    ranks = staged(counts.select("task", "length", before.alias("before")), "piece-ranks")
     places = _places(packing_patterns(histogram, capacity))
 
-    def place(length: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        by_length_and_rank = places[0] << 48 | places[1]
-        run = np.searchsorted(by_length_and_rank, length << 48 | rank, side="right") - 1
-        return places[2][run] + rank - places[1][run], places[3][run]
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
+        length, rank = lengths.to_numpy(), ranks.to_numpy()
+        run = np.searchsorted(places[0] << 48 | places[1], length << 48 | rank, side="right") - 1
+        found = [places[2][run] + rank - places[1][run], places[3][run]]
+        return pa.StructArray.from_arrays([pa.array(c) for c in found], names=["sequence_id", "offset"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = place(batch["length"].to_numpy(), batch["rank"].to_numpy())
-            columns = [batch["piece"], *(pa.array(c) for c in found)]
-            yield pa.RecordBatch.from_arrays(columns, names=["piece", "sequence_id", "offset"])
-
-    piece_type = row.schema["piece"].dataType.simpleString()
-    kept = [F.col("piece").getField(c).alias(c) for c in pieces.columns if c not in ("sequence_id", "offset")]
-    return ranked.mapInArrow(run, f"piece {piece_type}, sequence_id long, offset long").select(
-        *kept, "sequence_id", "offset"
+    piece = pieces.select(F.struct("*").alias("piece"), task.alias("task"), number.alias("number"), length.alias("length"))
+    placed = piece.join(ranks, ["task", "length"]).select(
+        "piece", place("length", F.col("before") + F.col("number")).alias("place")
     )
+    kept = [F.col("piece").getField(c).alias(c) for c in pieces.columns if c not in ("sequence_id", "offset", *RANK)]
+    return placed.select(*kept, "place.sequence_id", "place.offset")
 
 
 def training_sequences(packed: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -192,9 +216,12 @@ def training_sequences(packed: DataFrame, capacity: int = CAPACITY) -> DataFrame
         expand = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             ids = np.full((batch.num_rows, capacity), PAD_ID, dtype="<u4")
-            for sequence, parts in zip(ids, batch["ids"]):
-                data = np.frombuffer(b"".join(map(expand, parts.as_py())), dtype="<u4")
-                sequence[: len(data)] = data
+            for sequence, pieces, parts in zip(ids, batch["pieces"], batch["ids"]):
+                at = 0
+                for length, part in zip((p["length"].as_py() for p in pieces), parts.as_py()):
+                    data = expand(part)
+                    sequence[at : at + length] = np.frombuffer(data, dtype=f"<u{len(data) // length}")
+                    at += length
             starts = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * capacity, pa.int32())
             columns = [batch["sequence_id"], batch["pieces"], pa.ListArray.from_arrays(starts, ids.view("<i4").ravel())]
             yield pa.RecordBatch.from_arrays(columns, names=["sequence_id", "pieces", "ids"])

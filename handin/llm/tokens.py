@@ -1,4 +1,4 @@
-"""Token ids of texts, with a cache of the words that have been encoded before.
+"""Token ids of texts, with a table of the words that have been encoded before.
 
 A byte-level BPE vocabulary encodes each word on its own, so a text's ids are the
 ids of its pieces one after the other. Encoding costs far more than looking up,
@@ -9,72 +9,69 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
-
 #: File name of the default vocabulary, in the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.json"
 
-#: Cuts a text only where the vocabulary's own splitting also cuts: around runs of
-#: white space, and after a word of plain letters and digits before white space, a
-#: full stop or a comma.
+#: Cuts a text only where the vocabulary's own splitting also cuts: at both ends of runs
+#: of white space, of plain letters, and of plain punctuation that plain characters follow.
 PIECE = re.compile(
-    r" ?[0-9A-Za-zÀ-ÖØ-öø-ɏ]+(?=[\s.,]|\Z)"
-    r"|[.,]+(?=\s|\Z)| ?\S+|\s+(?!\S)|\s+"
+    r"'(?:[stmd]|re|ve|ll)| ?[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[\x00-@\[-`{-\x7f]|\Z)"
+    r"| ?[!-/:-@\[-`{-~]+(?=[\x00- 0-9A-Za-z]|\Z)| ?\S+|\s+(?!\S)|\s+"
 )
 
+#: Pieces that are one word for the vocabulary.
+WORD = re.compile(r" ?(?:[A-Za-zÀ-ÖØ-öø-ɏ]+|[!-&(-/:-@\[-`{-~]+)")
+
 #: Characters that are white space for Python but not for the vocabulary.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
-#: The cache starts anew beyond this many words, about 150 MB.
-CACHED_WORDS = 1_000_000
+#: Pieces whose ids are kept, about 150 MB at most, and the longest of them.
+KEPT_PIECES, KEPT_LENGTH = 1_000_000, 32
 
 
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-class WordCachingEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids."""
+def byte_letters() -> list[str]:
+    """The visible character by which vocabulary files write each byte: itself, or one from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(b if b in visible else next(others)) for b in range(256)]
+
+
+class WordCachingEncoder(dict):
+    """Encodes texts to little-endian unsigned 32-bit ids; keeps them by piece of text."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.newline = self._encode("\n")[0]
-        self.cache: dict[str, bytes] = {}
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode new pieces in one call, one to a line; white space goes by itself."""
-        words = [p for p in pieces if not p.isspace()]
-        if words:
-            ids = self._encode("\n".join(words) + "\n")
-            ends = np.flatnonzero(ids == self.newline).tolist()
-            data, start = ids.tobytes(), 0
-            for word, end in zip(words, ends, strict=True):
-                self.cache[word] = data[4 * start : 4 * end]
-                start = end + 1
-        for piece in pieces.difference(words):
-            self.cache[piece] = self._encode(piece).tobytes()
+        self.letters = dict(enumerate(byte_letters()))
+
+    def __missing__(self, piece: str) -> bytes:
+        """Single words go straight to the tokenizer's model, which is much faster."""
+        if WORD.fullmatch(piece):
+            word = piece.encode().decode("latin-1").translate(self.letters)
+            ids = [token.id for token in self.tokenizer.model.tokenize(word)]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        ids = array("I", ids).tobytes()
+        if len(piece) <= KEPT_LENGTH and len(self) < KEPT_PIECES:
+            self[piece] = ids
+        return ids
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text; null has none."""
         if not text:
             return b""
         if SEPARATORS.search(text):
-            return self._encode(text).tobytes()
-        pieces = PIECE.findall(text)
-        if new := set(pieces).difference(self.cache):
-            if len(self.cache) > CACHED_WORDS:
-                self.cache.clear()
-                new = set(pieces)
-            self._learn(new)
-        return b"".join(map(self.cache.__getitem__, pieces))
+            return self[text]
+        return b"".join(map(self.__getitem__, PIECE.findall(text)))
 
 
 @lru_cache(maxsize=1)
