@@ -18,7 +18,7 @@ import heapq
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from handin.llm.documents import read_documents, staged
 from handin.llm.tokens import default_vocabulary, encoder
@@ -56,10 +56,14 @@ class PieceNumbers:
         return [pa.array([self.task] * len(numbers), pa.int32()), pa.array(numbers, pa.int64())]
 
 
-def small_ids(ids: bytes) -> bytes:
-    """32-bit ids in 16 bits each if all fit, which also compresses better."""
-    wide = np.frombuffer(ids, dtype="<u4")
-    return wide.astype("<u2").tobytes() if wide.max(initial=0) < 1 << 16 else ids
+def small_ids(ids: np.ndarray) -> bytes:
+    """Unsigned ids of 16 bits each if all fit, which also compresses better, else of 32."""
+    return ids.astype("<u2" if ids.max(initial=0) < 1 << 16 else "<u4").tobytes()
+
+
+def stored_ids(data: bytes, length: int) -> np.ndarray:
+    """The ids that ``small_ids`` wrote."""
+    return np.frombuffer(data, dtype=f"<u{len(data) // length}")
 
 
 def token_pieces(
@@ -91,7 +95,7 @@ def token_pieces(
                     piece = data[at : at + step]
                     source.append(i)
                     rows.append((at // 4, len(piece) // 4, zlib.crc32(piece), len(data) // 4))
-                    ids.append(compress(small_ids(piece)))
+                    ids.append(compress(small_ids(np.frombuffer(piece, dtype="<u4"))))
             figures = np.array(rows, dtype=np.int64).reshape(-1, 4)
             columns = [batch[0].take(pa.array(source, pa.int64())), *(pa.array(c) for c in figures.T)]
             columns += [pa.array(ids, pa.binary()), *numbers.columns([row[1] for row in rows])]
@@ -158,7 +162,7 @@ def numbered(pieces: DataFrame, length_col: str = "length") -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, *RANK])
 
     plain = pieces.drop(*RANK)
-    return staged(plain.mapInArrow(run, plain.schema.add(RANK[0], "int").add(RANK[1], "long")), "numbered-pieces")
+    return staged(plain.mapInArrow(run, StructType([*plain.schema.fields, StructField(RANK[0], IntegerType()), StructField(RANK[1], LongType())])), "numbered-pieces")
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, length_col: str = "length") -> DataFrame:
@@ -204,8 +208,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length_col: str = "length"
 def training_sequences(packed: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """One row per sequence: its ``pieces`` in order and ``capacity`` ``ids``, the last ones padding.
 
-    ``packed`` is the result of ``pack`` on pieces with their ids. ``pieces`` has its
-    other columns, but for the checksum, which can be taken from the sequence.
+    ``ids`` is binary, as for ``token_pieces`` but not compressed: unsigned little-endian integers
+    of 16 bits each if all of the sequence fit, else of 32. ``packed`` is the result of ``pack`` on
+    pieces with their ids. ``pieces`` has its other columns, but for the checksum, which can be
+    taken from the sequence.
     """
     piece = F.struct(*(c for c in packed.columns if c not in ("sequence_id", "ids", "ids_crc32")))
     parts = F.sort_array(F.collect_list(F.struct("offset", piece.alias("piece"), "ids")))
@@ -215,21 +221,22 @@ def training_sequences(packed: DataFrame, capacity: int = CAPACITY) -> DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expand = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            ids = np.full((batch.num_rows, capacity), PAD_ID, dtype="<u4")
-            for sequence, pieces, parts in zip(ids, batch["pieces"], batch["ids"]):
-                at = 0
-                for length, part in zip((p["length"].as_py() for p in pieces), parts.as_py()):
-                    data = expand(part)
-                    sequence[at : at + length] = np.frombuffer(data, dtype=f"<u{len(data) // length}")
-                    at += length
-            starts = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * capacity, pa.int32())
-            columns = [batch["sequence_id"], batch["pieces"], pa.ListArray.from_arrays(starts, ids.view("<i4").ravel())]
+            lengths, sequences = pc.struct_field(batch["pieces"].flatten(), "length").to_pylist(), []
+            parts, at = map(expand, batch["ids"].flatten().to_pylist()), 0
+            for n in batch["ids"].value_lengths().to_pylist():
+                ids, end = np.full(capacity, PAD_ID, dtype="<u4"), 0
+                for length in lengths[at : at + n]:
+                    ids[end : end + length] = stored_ids(next(parts), length)
+                    end += length
+                sequences.append(small_ids(ids))
+                at += n
+            columns = [batch["sequence_id"], batch["pieces"], pa.array(sequences, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["sequence_id", "pieces", "ids"])
 
-    return rows.mapInArrow(run, StructType(rows.schema.fields[:2]).add("ids", ArrayType(IntegerType())))
+    return rows.mapInArrow(run, StructType([*rows.schema.fields[:2], StructField("ids", BinaryType())]))
 
 
-def sequence_pieces(sequences: DataFrame) -> DataFrame:
+def sequence_pieces(sequences: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """The pieces of ``training_sequences``, each with the ``ids_crc32`` of the ids at its place.
 
     The checksum is of the ids as little-endian unsigned 32-bit integers.
@@ -239,17 +246,17 @@ def sequence_pieces(sequences: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["ids"].flatten().to_numpy().astype("<i4", copy=False)
-            lengths = batch["ids"].value_lengths().to_numpy()
-            begins = np.cumsum(lengths, dtype=np.int64) - lengths
-            sequence, columns = pc.list_parent_indices(batch["pieces"]), batch["pieces"].flatten().flatten()
-            at = begins[sequence.to_numpy()] + columns[names.index("offset")].to_numpy()
-            ends = at + columns[names.index("length")].to_numpy()
-            sums = [zlib.crc32(ids[a:b]) for a, b in zip(at.tolist(), ends.tolist())]
+            pieces = batch["pieces"]
+            sequence, columns = pc.list_parent_indices(pieces), pieces.flatten().flatten()
+            places = zip(*(columns[names.index(c)].to_pylist() for c in ("offset", "length")))
+            sums = []
+            for data, n in zip(batch["ids"].to_pylist(), pieces.value_lengths().to_pylist()):
+                ids = stored_ids(data, capacity).astype("<u4")
+                sums += [zlib.crc32(ids[at : at + length]) for at, length in islice(places, n)]
             columns += [batch["sequence_id"].take(sequence), pa.array(sums, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names=[*names, "sequence_id", "ids_crc32"])
 
-    return sequences.mapInArrow(run, StructType(fields).add("sequence_id", "long").add("ids_crc32", "long"))
+    return sequences.mapInArrow(run, StructType([*fields, StructField("sequence_id", LongType()), StructField("ids_crc32", LongType())]))
 
 
 def packed_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = CAPACITY) -> DataFrame:
@@ -257,7 +264,7 @@ def packed_documents(docs: DataFrame, vocabulary: str | None = None, capacity: i
     pieces = staged(token_pieces(docs, vocabulary or default_vocabulary(), capacity=capacity), "token-pieces")
     packed = pack(pieces, capacity)
     sequences = staged(training_sequences(packed, capacity), "training-sequences", compression="zstd")
-    return sequence_pieces(sequences).select(*(c for c in packed.columns if c != "ids"))
+    return sequence_pieces(sequences, capacity).select(*(c for c in packed.columns if c != "ids"))
 
 
 def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ WORD = re.compile(r" ?(?:[A-Za-zÀ-ÖØ-öø-ɏ]+|[!-&(-/:-@\[-`{-~]+)")
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
 #: Pieces whose ids are kept, about 150 MB at most, and the longest of them.
-KEPT_PIECES, KEPT_LENGTH = 1_000_000, 32
+KEPT_PIECES, KEPT_LENGTH = 700_000, 32
 
 
 def default_vocabulary() -> str:
