@@ -24,6 +24,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from handin.llm.documents import read_documents
 from handin.llm.tokens import byte_letters, default_vocabulary
@@ -256,7 +257,7 @@ def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names=[*others, "text"])
 
     kept = encoded.select(*others)
-    return kept.mapInArrow(run, kept.schema.add("text", "string"))
+    return kept.mapInArrow(run, StructType([*kept.schema.fields, StructField("text", StringType())]))
 
 
 def encoding_report(spark: SparkSession, data_dir: str) -> DataFrame:
