@@ -84,17 +84,18 @@ class UrlClassifier:
         like the examples there are, or allowed if there are none.
         """
         host, path = url_parts(F.col("url"))
-        sample = (
-            labelled.select("url", F.col("blocked").cast("double").alias("label"))
-            .dropna()
-            .orderBy(F.xxhash64("url"), "url", "label")
-            .limit(training_rows)
-        )
-        rows = staged(with_features(sample.select("url", "label", host.alias("host"), path.alias("path"))), "labelled-urls")
-        self.usual, kinds = rows.agg(F.coalesce(F.avg("label"), F.lit(0.0)), F.count_distinct("label")).first()
+        examples = labelled.select("url", F.col("blocked").cast("double").alias("label")).dropna()
+        sample = examples.orderBy(F.xxhash64("url"), "url", "label").limit(training_rows)
+        parts = ["url", "label", host.alias("host"), path.alias("path")]
+        rows = staged(with_features(sample.select(*parts)), "labelled-urls")
+        kinds = rows.agg(F.count_distinct("label")).first()[0]
+        # All examples count here, those that the trees are not fitted on too.
+        by_suffix = with_features(examples.select(*parts)).groupBy("suffix")
+        counts = staged(by_suffix.agg(F.sum("label").alias("blocked"), F.count("*").alias("n")), "url-suffix-counts")
+        self.usual = counts.agg(F.coalesce(F.sum("blocked") / F.sum("n"), F.lit(0.0))).first()[0]
         # Smoothed towards the average, so that rare suffixes say little.
-        smooth = (F.sum("label") + 10 * self.usual) / (F.count("*") + 10)
-        self.suffixes = staged(rows.groupBy("suffix").agg(smooth.alias("suffix_blocked")), "url-suffixes")
+        smooth = (F.col("blocked") + 10 * self.usual) / (F.col("n") + 10)
+        self.suffixes = counts.select("suffix", smooth.alias("suffix_blocked"))
         self.assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
         self.model = None
         if kinds == 2:
@@ -102,8 +103,8 @@ class UrlClassifier:
             self.model = trees.fit(self.assembler.transform(self._with_suffixes(rows)).select("features", "label"))
 
     def _with_suffixes(self, rows: DataFrame) -> DataFrame:
-        """There are at most as many suffixes as training rows."""
-        joined = rows.join(F.broadcast(self.suffixes), "suffix", "left")
+        """The suffixes are a stored table, by whose size Spark chooses the join."""
+        joined = rows.join(self.suffixes, "suffix", "left")
         return joined.fillna(self.usual, ["suffix_blocked"])
 
     def blocked(self, urls: DataFrame) -> DataFrame:
