@@ -51,4 +51,4 @@ def start(
 
 def current(spark: SparkSession, root: str) -> DataFrame:
     """Per contest and hour, the latest count written by the stream."""
-    return latest_updates(spark, root, _KEY, _UPDATE_SCHEMA)
+    return latest_updates(spark, root, _KEY, _UPDATE_SCHEMA).drop("batch")

@@ -12,13 +12,13 @@ import math
 import duckdb
 import pyarrow as pa
 
-LOG_TABLES = ["contests", "sample_ids", "teams", "uploads", "upload_records"]
+TABLES = ["contests", "sample_ids", "teams", "uploads", "upload_records", "documents"]
 
 
 def duckdb_table(data_dir: str, sql: str) -> pa.Table:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in LOG_TABLES:
+    for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return con.execute(sql).to_arrow_table()
 
