@@ -30,7 +30,7 @@ from handin.llm.documents import read_documents
 from handin.llm.tokens import byte_letters, default_vocabulary
 
 #: White space as the vocabulary sees it.
-WHITE = r"\t-\r \x85\xa0  -     　"
+WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 #: How the vocabulary splits a text into words, which are encoded one by one.
 WORD = regex.compile(
@@ -42,7 +42,7 @@ SPACES = regex.compile(rf"[{WHITE}]+")
 RUNS = [SPACES, regex.compile(r"\p{L}+"), regex.compile(r"\p{N}+"), regex.compile(rf"[^{WHITE}\p{{L}}\p{{N}}]+")]
 
 #: Cuts a text at the ends of words that plain characters show, which is much faster.
-LETTERS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-ɏ"
+LETTERS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
 CHUNK = re.compile(
     rf"'(?:[stmd]|re|ve|ll)| ?[{LETTERS}]+(?=[\x00-@\[-`{{-\x7f]|\Z)| ?[!-/:-@\[-`{{-~]+(?=[\x00- 0-9A-Za-z]|\Z)"
     rf"| ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
