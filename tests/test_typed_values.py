@@ -35,3 +35,11 @@ def test_records_are_checked_together(spark, small_dir, capsys):
     Intake(spark, small_dir).records.select("reason", "row_hash").explain()
     plan = capsys.readouterr().out
     assert "typed_values" in plan and plan.count("ArrowEvalPython") == 1
+
+
+def test_only_first_records_are_compared_with_the_header(spark, small_dir, capsys):
+    from handin.operators.intake import Intake
+
+    Intake(spark, small_dir).records.select("is_header").explain()
+    plan = capsys.readouterr().out
+    assert "transform(CASE WHEN (record_no" in plan and "transform(header" not in plan and "substr(text" not in plan
