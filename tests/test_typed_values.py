@@ -43,3 +43,28 @@ def test_only_first_records_are_compared_with_the_header(spark, small_dir, capsy
     Intake(spark, small_dir).records.select("is_header").explain()
     plan = capsys.readouterr().out
     assert "transform(CASE WHEN (record_no" in plan and "transform(header" not in plan and "substr(text" not in plan
+
+
+def test_hashes_come_with_the_checks(spark):
+    records = [(i, [text, text, "a", "é"], "disi") for i, text in enumerate(TEXTS)] + [(-1, None, "i"), (-2, [], "i")]
+    df = spark.createDataFrame(records, "i int, fields array<string>, kinds string").coalesce(1)
+    full, hashed = val.typed_values("fields", "kinds"), val.hashed_typed_values("fields", "kinds")
+    rows = df.select(full.alias("t"), hashed.alias("h")).select("t", "h", val.row_hash(F.col("t.values")).alias("want")).collect()
+    for r in rows:
+        assert (r.h.bad_int, r.h.bad_double) == (r.t.bad_int, r.t.bad_double)
+        assert r.h.row_hash == r.want or r.want is None
+
+
+def test_sum_of_hashes_is_exact(spark):
+    top = (1 << 60) - 1
+    df = spark.range(1000).select(F.lit(top).alias("h"))
+    assert int(df.agg(val.hash_sum(F.col("h"))).first()[0]) == 1000 * top
+    assert df.filter("h = 0").agg(val.hash_sum(F.col("h"))).first()[0] is None
+
+
+def test_validation_moves_no_values(spark, small_dir, capsys):
+    from handin.operators.intake import Intake
+
+    Intake(spark, small_dir).checks.explain()
+    plan = capsys.readouterr().out
+    assert "hashed_typed_values" in plan and "md5" not in plan and " typed_values" not in plan and "[typed_values" not in plan
