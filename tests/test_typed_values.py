@@ -68,3 +68,10 @@ def test_validation_moves_no_values(spark, small_dir, capsys):
     Intake(spark, small_dir).checks.explain()
     plan = capsys.readouterr().out
     assert "hashed_typed_values" in plan and "md5" not in plan and " typed_values" not in plan and "[typed_values" not in plan
+
+
+def test_value_profile_parses_records_once(spark, small_dir, capsys):
+    from handin.plans.submissions import value_profile
+
+    value_profile(spark, small_dir).explain()
+    assert "upload_records" not in capsys.readouterr().out  # what remains reads the written sums
