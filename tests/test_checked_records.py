@@ -6,7 +6,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from handin.functions import values as val
 from handin.operators.intake import Intake
+from handin.plans.scoring import score_submissions
 from handin.sources.tables import SCHEMAS
 
 DAY = datetime(2024, 5, 1)
@@ -68,3 +70,13 @@ def test_checked_records_equal_records(spark, log_dir, wanted):
     checked = Intake(spark, log_dir).checked_records(**{name: True for name in wanted}).select(*columns)
     records = Intake(spark, log_dir).records.select(*columns)
     assert checked.exceptAll(records).isEmpty() and records.exceptAll(checked).isEmpty()
+
+
+def test_scores_need_no_sorted_records(spark, log_dir, capsys):
+    assert "SortAggregate" not in plan_of(score_submissions(spark, log_dir), capsys)
+
+
+def test_stored_values_are_hashed_in_batches(spark):
+    rows = spark.createDataFrame([(["ab", "c"],), (["a", "bc"],), ([None, "é"],), ([],)], "v array<string>")
+    hashes = rows.select(val.hashed_values("v").alias("fast"), val.row_hash(F.col("v")).alias("plain")).collect()
+    assert all(r.fast == r.plain for r in hashes) and len({r.fast for r in hashes}) == 4
